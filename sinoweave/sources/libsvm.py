@@ -79,7 +79,7 @@ def with_features(parsed: DataFrame, num_features: int, out_col: str = "features
         return parsed.withColumn(out_col, dense)
     tmp = parsed.withColumn("_dense_features", dense)
     assembled = VectorAssembler(inputCols=["_dense_features"], outputCol=out_col,
-                                handleInvalid="keep").transform(tmp)
+                                handleInvalid="error").transform(tmp)
     return assembled.drop("_dense_features")
 
 
