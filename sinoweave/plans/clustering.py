@@ -273,3 +273,44 @@ def lda_reload_check(spark: SparkSession, data_dir: str) -> tuple[int, bool]:
     r = a.join(b, "sample_id").agg(F.count(F.lit(1)).alias("n"),
                                    F.max(worst).alias("d")).first()
     return int(r["n"]), (r["d"] or 0.0) <= 1e-9
+
+
+# Reference SQL (DuckDB dialect) for point parsing and assignment to given centres.
+_DEC = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+POINTS_CTE = rf"""
+stripped AS (
+  SELECT point_id, line, regexp_replace(line, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS s
+  FROM point_lines
+),
+fields AS (
+  SELECT point_id, line,
+         CASE WHEN s = '' THEN []::VARCHAR[] ELSE string_split_regex(s, '[\x00-\x20]+') END AS f
+  FROM stripped
+),
+scan AS (
+  SELECT point_id, line,
+         len(f) = 3 AND list_bool_and(list_transform(f, lambda x:
+             regexp_full_match(x, '{_DEC}') AND isfinite(TRY_CAST(x AS DOUBLE)))) AS valid,
+         list_transform(f, lambda x: TRY_CAST(x AS DOUBLE)) AS nums
+  FROM fields
+),
+points AS (SELECT point_id, nums AS features FROM scan WHERE valid),
+centres AS (
+  SELECT features AS c, row_number() OVER (ORDER BY point_id) - 1 AS cid
+  FROM points ORDER BY point_id LIMIT 2
+),
+dists AS (
+  SELECT p.point_id, c.cid,
+         list_sum(list_transform(range(1, 4), lambda i: (p.features[i] - c.c[i]) ^ 2)) AS d2
+  FROM points p, centres c
+),
+best AS (SELECT point_id, arg_min(cid, (d2, cid)) AS cluster, min(d2) AS d2 FROM dists GROUP BY point_id)"""
+
+SCAN_DENSE_VECTORS_SQL = f"""WITH {POINTS_CTE}
+SELECT point_id, coalesce(valid, false) AS valid, CASE WHEN valid THEN nums END AS features FROM scan"""
+
+KMEANS_PREDICT_GIVEN_SQL = f"""WITH {POINTS_CTE}
+SELECT point_id, CAST(cluster AS INTEGER) AS cluster, sqrt(d2) AS distance FROM best"""
+
+KMEANS_COST_GIVEN_SQL = f"""WITH {POINTS_CTE}
+SELECT (SELECT count(*) FROM points) AS points, coalesce((SELECT sum(d2) FROM best), 0.0) AS cost"""

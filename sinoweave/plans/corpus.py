@@ -100,3 +100,24 @@ def preview_limit(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """
     docs = read_table(spark, data_dir, "news_docs").select("doc_id", "source", "channel", "title")
     return docs.dropDuplicates(["doc_id"]).orderBy("doc_id").limit(n)
+
+
+# Reference SQL (DuckDB dialect) for the corpus jobs that SQL can state.
+_HALF = "".join(chr(c) for c in range(0x21, 0x7F)).replace("'", "''") + " "
+_FULL = "".join(chr(c + 0xFEE0) for c in range(0x21, 0x7F)) + "　"
+DOCS_CTE = "docs AS (SELECT DISTINCT doc_id, source, channel, title, body FROM news_docs)"
+
+TEXT_TO_HALFWIDTH_SQL = f"""WITH {DOCS_CTE}
+SELECT doc_id, translate(title, '{_FULL}', '{_HALF}') AS title,
+       translate(body, '{_FULL}', '{_HALF}') AS body FROM docs"""
+
+TEXT_TO_FULLWIDTH_SQL = f"""WITH {DOCS_CTE}
+SELECT doc_id, translate(title, '{_HALF}', '{_FULL}') AS title,
+       translate(body, '{_HALF}', '{_FULL}') AS body FROM docs"""
+
+FILTER_BLANK_SQL = rf"""WITH {DOCS_CTE}
+SELECT doc_id, coalesce(length(body) > 0, false) AS non_empty,
+       coalesce(regexp_matches(body, '[^\x00-\x20]'), false) AS has_content FROM docs"""
+
+PREVIEW_LIMIT_SQL = f"""WITH {DOCS_CTE}
+SELECT doc_id, source, channel, title FROM docs ORDER BY doc_id LIMIT 20"""
