@@ -112,7 +112,11 @@ def roc_curve(scored: DataFrame, label: str = "label", score: str = "score") ->
 
 def area_under_roc(scored: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
     """``auc``: trapezoid area under the ROC curve; null without both classes."""
-    cum = cumulative_counts(scored, label, score)
+    return roc_area_of(cumulative_counts(scored, label, score))
+
+
+def roc_area_of(cum: DataFrame) -> DataFrame:
+    """area_under_roc from a cumulative_counts table."""
     # Each distinct score adds a trapezoid between its point and the previous
     # one; the closing (1, 1) points add nothing.
     area = cum.agg(F.sum((F.col("fp") - F.col("prev_fp"))
@@ -150,7 +154,12 @@ def _f1(cum: DataFrame) -> DataFrame:
 def best_threshold(scored: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
     """``threshold, f1, model_threshold``: the best F1 (ties to the highest
     threshold) and the cut a ``score > cut`` model needs to reproduce it."""
-    f1 = _f1(cumulative_counts(scored, label, score))
+    return best_threshold_of(cumulative_counts(scored, label, score))
+
+
+def best_threshold_of(cum: DataFrame) -> DataFrame:
+    """best_threshold from a cumulative_counts table."""
+    f1 = _f1(cum)
     best = f1.agg(F.max(F.struct("f1", "threshold", "point")).alias("b")).select(
         F.col("b.threshold").alias("threshold"), F.col("b.f1").alias("f1"),
         (F.col("b.point") + 1).alias("next_point")).where(F.col("threshold").isNotNull())

@@ -38,9 +38,22 @@ MODEL_SEED = 1
 
 def samples(spark: SparkSession, data_dir: str, dataset: str, num_features: int,
             sparse: bool = False) -> DataFrame:
-    """``sample_id, label, features`` of the valid rows of one data set."""
-    parsed = read_samples(read_table(spark, data_dir, "sample_lines"), dataset)
-    return with_features(parsed, num_features, sparse=sparse).select("sample_id", "label", "features")
+    """``sample_id, label, features`` of the valid rows of one data set.
+
+    Parsed once per application, folder and data set, and written under the
+    shared root: every fit, score and check then reads the vectors instead of
+    parsing the lines again, and a lost executor re-reads files rather than
+    re-running the parse.
+    """
+    def build():
+        parsed = read_samples(read_table(spark, data_dir, "sample_lines"), dataset)
+        table = with_features(parsed, num_features, sparse=sparse).select(
+            "sample_id", "label", "features")
+        path = new_work_dir(spark, f"samples-{dataset}")
+        table.write.mode("overwrite").parquet(path)
+        return path
+    path = memoized(spark, ("samples", data_dir, dataset, num_features, sparse), build)
+    return spark.read.parquet(path)
 
 
 class persisted:
@@ -167,6 +180,10 @@ def logistic_multinomial_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "class_index int, intercept double, coefficients array<double>")
 
 
+def _f1_table(cum: DataFrame) -> DataFrame:
+    return metrics._f1(cum).select("threshold", "tp", "fp", "f1")
+
+
 def logistic_regression_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Binary fit, ROC and F1 evaluation, best threshold set on the model.
 
@@ -177,9 +194,13 @@ def logistic_regression_report(spark: SparkSession, data_dir: str) -> DataFrame:
     data = samples(spark, data_dir, "spam", SPAM_FEATURES)
     with persisted(model.transform(data).select(
             "sample_id", "label", "prediction",
-            vector_to_array("probability")[1].alias("score"))) as scored:
-        auc = metrics.area_under_roc(scored).first()["auc"]
-        best = metrics.best_threshold(scored).first()
+            vector_to_array("probability")[1].alias("score"))) as scored, \
+            persisted(metrics.cumulative_counts(scored)) as cum:
+        auc = metrics.roc_area_of(cum).first()["auc"]
+        best = metrics.best_threshold_of(cum).first()
+        roc_points = metrics.roc_curve(scored).count()
+        f1_rows = _f1_table(cum).count()
+        print(f"logistic: {roc_points} ROC points, {f1_rows} F1 thresholds")
         reloaded = LogisticRegressionModel.load(path).transform(data).select(
             "sample_id", F.col("prediction").alias("p2"))
         diff = scored.join(reloaded, "sample_id").where(F.col("prediction") != F.col("p2")).count()
