@@ -1,0 +1,33 @@
+"""Dense feature arrays from sparse (indices, values) pairs, one Arrow batch at a time.
+
+A map lookup per position costs a scan of the map in Spark expressions, so a
+wide vector would cost width x entries per row. Here each batch becomes one
+zero matrix filled by a single fancy-indexed assignment. The module depends
+on numpy and pandas only and is pickled by value, so executors need no copy
+of the package.
+"""
+
+from __future__ import annotations
+
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+
+
+def densify(indices: pd.Series, values: pd.Series, size: int) -> pd.Series:
+    """Rows of length size with values at their indices; indices >= size are ignored."""
+    n = len(indices)
+    out = np.zeros((n, size), dtype=np.float64)
+    lengths = np.fromiter((0 if ix is None else len(ix) for ix in indices), dtype=np.int64, count=n)
+    if lengths.sum():
+        rows = np.repeat(np.arange(n), lengths)
+        cols = np.concatenate([np.asarray(ix, dtype=np.int64) for ix in indices if ix is not None and len(ix)])
+        vals = np.concatenate([np.asarray(v, dtype=np.float64) for v in values if v is not None and len(v)])
+        keep = cols < size
+        out[rows[keep], cols[keep]] = vals[keep]
+    return pd.Series(list(out))
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

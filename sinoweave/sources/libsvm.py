@@ -7,11 +7,13 @@ at 1; the parsed ``indices`` are 0-based.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.dense import densify
 from ..functions.text import DECIMAL, is_decimal, strip_ws
 
 _PAIR = rf"^([0-9]+):({DECIMAL})$"
@@ -53,17 +55,19 @@ def parse_libsvm(lines: DataFrame, line_col: str = "line") -> DataFrame:
     )
 
 
-def dense_array(indices: Column | str, values: Column | str, size: int | Column) -> Column:
+def dense_array(indices: Column | str, values: Column | str, size: int) -> Column:
     """Dense array<double> of the given size; absent indices are 0.0.
 
-    Indices at or beyond size are ignored.
+    Indices at or beyond size are ignored. Runs as an Arrow-batched pandas
+    UDF that fills one numpy matrix per batch.
     """
+    @F.pandas_udf("array<double>")
+    def _dense(ix: pd.Series, vals: pd.Series) -> pd.Series:
+        return densify(ix, vals, size)
+
     idx = F.col(indices) if isinstance(indices, str) else indices
     val = F.col(values) if isinstance(values, str) else values
-    m = F.map_from_arrays(idx, val)
-    size_c = size if isinstance(size, Column) else F.lit(size)
-    return F.transform(F.sequence(F.lit(0), size_c - 1),
-                       lambda i: F.coalesce(F.try_element_at(m, i), F.lit(0.0)))
+    return _dense(idx, val)
 
 
 def with_features(parsed: DataFrame, num_features: int, out_col: str = "features",
