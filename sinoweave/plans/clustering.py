@@ -90,7 +90,7 @@ def kmeans_text_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Outputs under a fresh folder of the shared root: ``ids`` (one cluster id
     per line) and ``lines`` (the input line, a space and its id). The total
-    squared distance is logged on the returned frame's ``cost`` property.
+    squared distance to the centres is printed.
     """
     assigned = assign_points(spark, data_dir)
     with persisted(assigned) as a:

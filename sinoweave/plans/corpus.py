@@ -95,11 +95,14 @@ def term_tagging(spark: SparkSession, data_dir: str) -> DataFrame:
 def preview_limit(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The n smallest distinct doc_ids with source, channel and title.
 
-    A top-n by doc_id: each task keeps its n smallest rows before the final
-    merge, so no full sort of the table happens.
+    Only the doc_id column is shuffled to find the n smallest distinct ids
+    (a per-task top-n, then one small merge); the text columns of just those
+    rows are then picked by a broadcast join of n ids.
     """
     docs = read_table(spark, data_dir, "news_docs").select("doc_id", "source", "channel", "title")
-    return docs.dropDuplicates(["doc_id"]).orderBy("doc_id").limit(n)
+    first_ids = docs.select("doc_id").distinct().orderBy("doc_id").limit(n)
+    picked = docs.join(F.broadcast(first_ids), "doc_id").dropDuplicates(["doc_id"])
+    return picked.orderBy("doc_id")
 
 
 # Reference SQL (DuckDB dialect) for the corpus jobs that SQL can state.
