@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import memoized, new_work_dir
-from ..sources.libsvm import read_samples, with_features
+from ..sources.libsvm import with_features
 from ..sources.points import parse_points
 from ..tables import read_table
+from .evaluation import read_samples as valid_samples
 from .models import persisted, samples, SPAM_FEATURES
 
 KMEANS_SEED = 1
@@ -182,7 +183,7 @@ def term_documents(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
     read the parsed vectors instead of parsing the lines again.
     """
     def build():
-        parsed = read_samples(read_table(spark, data_dir, "sample_lines"), "terms")
+        parsed = valid_samples(spark, data_dir, "terms")
         top = parsed.agg(F.max(F.array_max("indices"))).first()[0]
         vocab = min(TERM_FEATURES, 1 + (top if top is not None else 0))
         docs = with_features(parsed, vocab, sparse=True).select("sample_id", "features")
@@ -233,7 +234,7 @@ def lda_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count, log-likelihood bound and log-perplexity of the term documents."""
     model, _, _ = lda_model(spark, data_dir)
     docs, _ = term_documents(spark, data_dir)
-    parsed = read_samples(read_table(spark, data_dir, "sample_lines"), "terms")
+    parsed = valid_samples(spark, data_dir, "terms")
     tokens = parsed.agg(F.sum(F.aggregate("values", F.lit(0.0), lambda a, v: a + v))).first()[0]
     ll = float(model.logLikelihood(docs))
     tokens = int(round(tokens or 0))

@@ -11,20 +11,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import metrics
-from ..sources.libsvm import parse_libsvm, read_samples
+from ..session import memoized, new_work_dir
+from ..sources.libsvm import parse_libsvm
 from ..tables import read_table
 
 
+def parsed_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """sample_lines parsed once per application and folder, written under the shared root.
+
+    The parse is the costly part of every sample job (regular expressions over
+    each INDEX:VALUE pair), so the jobs share one written copy; it is also a
+    lineage cut that a lost executor recovers from by reading files.
+    """
+    def build():
+        path = new_work_dir(spark, "parsed-samples")
+        parse_libsvm(read_table(spark, data_dir, "sample_lines")).write.mode("overwrite").parquet(path)
+        return path
+    return spark.read.parquet(memoized(spark, ("parsed-samples", data_dir), build))
+
+
+def read_samples(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
+    """Valid parsed rows of one data set."""
+    return parsed_samples(spark, data_dir).where((F.col("dataset") == dataset) & F.col("valid"))
+
+
 def binary_scored(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid 'spam' samples: label, and score = the largest value (0.0 if none)."""
-    s = read_samples(read_table(spark, data_dir, "sample_lines"), "spam")
+    s = read_samples(spark, data_dir, "spam")
     return s.select("sample_id", "label",
                     F.coalesce(F.array_max("values"), F.lit(0.0)).alias("score"))
 
 
 def multiclass_scored(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid 'grade' samples: label, and a prediction banded by the largest value."""
-    s = read_samples(read_table(spark, data_dir, "sample_lines"), "grade")
+    s = read_samples(spark, data_dir, "grade")
     top = F.array_max("values")
     pred = F.when(top.isNull() | (top < 0.5), 1.0).when(top < 1.5, 2.0).otherwise(3.0)
     return s.select("sample_id", "label", pred.alias("prediction"))
@@ -32,14 +52,14 @@ def multiclass_scored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regression_scored(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid 'regress' samples: label, and prediction = the sum of values."""
-    s = read_samples(read_table(spark, data_dir, "sample_lines"), "regress")
+    s = read_samples(spark, data_dir, "regress")
     total = F.aggregate("values", F.lit(0.0), lambda acc, x: acc + x)
     return s.select("sample_id", "label", total.alias("prediction"))
 
 
 def scan_libsvm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sample line parsed: label, 0-based indices and values, or valid = false."""
-    return parse_libsvm(read_table(spark, data_dir, "sample_lines")).select(
+    return parsed_samples(spark, data_dir).select(
         "sample_id", "dataset", "valid", "label", "indices", "values")
 
 

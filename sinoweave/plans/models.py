@@ -25,8 +25,8 @@ from pyspark.storagelevel import StorageLevel
 
 from ..operators import metrics
 from ..session import memoized, new_work_dir
-from ..sources.libsvm import read_samples, with_features
-from ..tables import read_table
+from ..sources.libsvm import with_features
+from .evaluation import read_samples as valid_samples
 
 # Feature counts of the sample data sets (file indices 1..N).
 SPAM_FEATURES = 300
@@ -46,7 +46,7 @@ def samples(spark: SparkSession, data_dir: str, dataset: str, num_features: int,
     re-running the parse.
     """
     def build():
-        parsed = read_samples(read_table(spark, data_dir, "sample_lines"), dataset)
+        parsed = valid_samples(spark, data_dir, dataset)
         table = with_features(parsed, num_features, sparse=sparse).select(
             "sample_id", "label", "features")
         path = new_work_dir(spark, f"samples-{dataset}")
@@ -226,7 +226,7 @@ def logistic_regression_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_labels(spark: SparkSession, data_dir: str, dataset: str = "grade") -> DataFrame:
     """Label numbers by falling frequency (ties by label text) with counts."""
-    parsed = read_samples(read_table(spark, data_dir, "sample_lines"), dataset)
+    parsed = valid_samples(spark, data_dir, dataset)
     model = StringIndexer(inputCol="label", outputCol="label_index").fit(parsed)
     counts = parsed.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
     return model.transform(counts).select("label", "label_index", "n")
@@ -239,7 +239,7 @@ def _feature_count(parsed: DataFrame) -> int:
 
 def index_features(spark: SparkSession, data_dir: str, dataset: str = "spam") -> DataFrame:
     """Features with at most four distinct values and the category of each value."""
-    parsed = read_samples(read_table(spark, data_dir, "sample_lines"), dataset)
+    parsed = valid_samples(spark, data_dir, dataset)
     n = _feature_count(parsed)
     if n <= 0:
         return spark.createDataFrame([], "feature int, value double, category int")
@@ -252,7 +252,7 @@ def index_features(spark: SparkSession, data_dir: str, dataset: str = "spam") ->
 def train_test_split(spark: SparkSession, data_dir: str, dataset: str = "spam",
                      seed: int = SPLIT_SEED) -> DataFrame:
     """'train' (probability 0.7) or 'test' for every valid sample, by a seeded hash."""
-    parsed = read_samples(read_table(spark, data_dir, "sample_lines"), dataset)
+    parsed = valid_samples(spark, data_dir, dataset)
     return parsed.select("sample_id", split_column("sample_id", seed).alias("split"))
 
 
