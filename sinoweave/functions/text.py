@@ -1,7 +1,7 @@
 """String tests and splitting rules shared by the readers and corpus jobs.
 
-White space here means the code points U+0000-U+0020, the set that Java's
-``String.trim`` removes. U+3000 is not white space until it is width-folded.
+White space here means the code points U+0000-U+0020 (controls and the
+space). U+3000 is not white space until it is width-folded.
 """
 
 from __future__ import annotations

@@ -38,7 +38,7 @@ def bits_col(capacity: Column, fpp: float) -> Column:
 
 
 def hashes_col(capacity: Column, bits: Column) -> Column:
-    """Column form of filter_hashes (round half up, as Java's Math.round)."""
+    """Column form of filter_hashes (halves round up)."""
     return F.greatest(F.lit(1), F.floor(bits / capacity * F.lit(math.log(2)) + 0.5)).cast("int")
 
 

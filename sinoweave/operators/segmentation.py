@@ -2,7 +2,7 @@
 
 The whole chain is one narrow stage: folding is a JVM ``translate``, and the
 segmentation and stop-word test run in a single Arrow-batched Python UDF per
-partition. The lexicon and the stop-word list are fixed-size reference tables;
+partition. The lexicon and the stop-word list are fixed-size lookup tables;
 they are collected once after a byte-size check and shipped to each executor as
 broadcast variables.
 """

@@ -276,7 +276,7 @@ def lda_reload_check(spark: SparkSession, data_dir: str) -> tuple[int, bool]:
     return int(r["n"]), (r["d"] or 0.0) <= 1e-9
 
 
-# Reference SQL (DuckDB dialect) for point parsing and assignment to given centres.
+# DuckDB SQL (checks) for point parsing and assignment to given centres.
 _DEC = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
 POINTS_CTE = rf"""
 stripped AS (

@@ -105,7 +105,7 @@ def preview_limit(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     return picked.orderBy("doc_id")
 
 
-# Reference SQL (DuckDB dialect) for the corpus jobs that SQL can state.
+# DuckDB SQL (checks) for the corpus jobs that SQL can state.
 _HALF = "".join(chr(c) for c in range(0x21, 0x7F)).replace("'", "''") + " "
 _FULL = "".join(chr(c + 0xFEE0) for c in range(0x21, 0x7F)) + "　"
 DOCS_CTE = "docs AS (SELECT DISTINCT doc_id, source, channel, title, body FROM news_docs)"

@@ -59,7 +59,7 @@ def parse_entries(entries: DataFrame) -> DataFrame:
     """``entry_id, category, keyword`` of lines with at least three fields.
 
     Lines split at every comma without quoting; empty fields at the end are
-    dropped before counting, as Java's String.split does.
+    dropped before counting.
     """
     lines = entries.where(has_content("line"))
     fields = F.split(F.regexp_replace(F.col("line"), ",+$", ""), ",")
@@ -70,7 +70,7 @@ def parse_entries(entries: DataFrame) -> DataFrame:
 def known_entries(parsed: DataFrame, plan: DataFrame) -> DataFrame:
     """Parsed entries whose category is planned, with the plan's tier.
 
-    The plan has one row per declared category (a fixed-size reference
+    The plan has one row per declared category (a fixed-size lookup
     table), so the join broadcasts it.
     """
     return parsed.join(F.broadcast(plan.select("category", "tier")), "category")
@@ -339,7 +339,7 @@ def corpus_term_categories(spark: SparkSession, data_dir: str) -> DataFrame:
         "token", "occurrences", "categories")
 
 
-# Reference SQL (DuckDB dialect) for the deterministic dictionary jobs. The
+# DuckDB SQL (checks) for the deterministic dictionary jobs. The
 # Bloom tier is checked by exact membership, which a filter at rate 1e-7
 # matches barring a false positive.
 _WS_STRIP = r"regexp_replace({0}, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"

@@ -99,7 +99,7 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.regression_metrics(regression_scored(spark, data_dir))
 
 
-# Reference SQL (DuckDB dialect) for the evaluation jobs. VALID_SAMPLES parses
+# DuckDB SQL (checks) for the evaluation jobs. VALID_SAMPLES parses
 # sample_lines by the same rules as parse_libsvm: strip code points up to
 # U+0020, split at runs of spaces, a finite decimal label, then INDEX:VALUE
 # pairs with INDEX >= 1 and strictly rising.

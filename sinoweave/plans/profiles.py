@@ -96,7 +96,7 @@ def sql_view_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.sql(CITY_QUERY)
 
 
-# Reference SQL (DuckDB dialect). A line is one JSON object when DuckDB parses
+# DuckDB SQL (checks). A line is one JSON object when DuckDB parses
 # it as a value of type OBJECT; field types follow the JSON text.
 RECORDS_CTE = r"""
 lines AS (SELECT record_id, line FROM profile_lines WHERE regexp_matches(line, '[^\x00-\x20]')),

@@ -1,4 +1,4 @@
-"""Every query that has reference SQL equals DuckDB's answer on the same tables.
+"""Every query that has DuckDB check SQL equals DuckDB's answer on the same tables.
 
 Each SQL constant is named after the job function it checks (upper case,
 with a _SQL suffix) and lives beside it. Doubles are rounded to 9 significant
@@ -45,7 +45,7 @@ def duck_rows(sql, folder):
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("module,job", CASES, ids=[j for _, j in CASES])
-def test_matches_reference_sql(spark, data_root, folder_name, module, job):
+def test_matches_duckdb_sql(spark, data_root, folder_name, module, job):
     folder = os.path.join(data_root, folder_name)
     if not os.path.isdir(folder):
         pytest.skip(f"no {folder_name} tables")

@@ -44,7 +44,7 @@ def test_blank_rules(spark):
 
 
 def brute_segment(text, words):
-    """Reference segmentation: try every length at each position (slow but obvious)."""
+    """Brute-force segmentation: try every length at each position (slow but obvious)."""
     import re
     out = []
     if not text:
