@@ -130,7 +130,11 @@ def roc_area_of(cum: DataFrame) -> DataFrame:
 def area_under_pr(scored: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
     """``auc_pr``: trapezoid area under (recall, precision) points in falling
     score order, preceded by (0, precision at the highest score)."""
-    cum = cumulative_counts(scored, label, score)
+    return pr_area_of(cumulative_counts(scored, label, score))
+
+
+def pr_area_of(cum: DataFrame) -> DataFrame:
+    """area_under_pr from a cumulative_counts table."""
     precision = F.col("tp") / (F.col("tp") + F.col("fp"))
     prev_n = F.col("prev_tp") + F.col("prev_fp")
     prev_precision = F.when(prev_n > 0, F.col("prev_tp") / prev_n).otherwise(precision)

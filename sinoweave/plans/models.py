@@ -327,8 +327,9 @@ def tree_classifiers_report(spark: SparkSession, data_dir: str) -> DataFrame:
             wm = metrics.weighted_class_metrics(scored, "indexed_label", "prediction").first()
             binary = scored.select(F.when(F.col("label") == 1.0, 1).otherwise(0).alias("label"),
                                    "score")
-            roc = metrics.area_under_roc(binary).first()
-            pr = metrics.area_under_pr(binary).first()
+            with persisted(metrics.cumulative_counts(binary)) as cum:
+                roc = metrics.roc_area_of(cum).first()
+                pr = metrics.pr_area_of(cum).first()
         rows.append((kind, acc["rows"], acc["accuracy"], acc["test_error"], wm["f1"],
                      wm["weighted_precision"], wm["weighted_recall"], roc["auc"], pr["auc_pr"]))
     return spark.createDataFrame(
