@@ -72,10 +72,7 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A folder path, unique to this call, under the shared root."""
-    path = os.path.join(shared_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    return os.path.join(shared_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
 def materialize(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
