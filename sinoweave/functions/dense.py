@@ -17,7 +17,7 @@ from pyspark import cloudpickle
 
 
 def densify(indices: pd.Series, values: pd.Series, size: int) -> pd.Series:
-    """Rows of length size with values at their indices; indices >= size are ignored."""
+    """Rows of length size with values at their indices; an index >= size is an error."""
     n = len(indices)
     out = np.zeros((n, size), dtype=np.float64)
     lengths = np.fromiter((0 if ix is None else len(ix) for ix in indices), dtype=np.int64, count=n)
@@ -25,8 +25,7 @@ def densify(indices: pd.Series, values: pd.Series, size: int) -> pd.Series:
         rows = np.repeat(np.arange(n), lengths)
         cols = np.concatenate([np.asarray(ix, dtype=np.int64) for ix in indices if ix is not None and len(ix)])
         vals = np.concatenate([np.asarray(v, dtype=np.float64) for v in values if v is not None and len(v)])
-        keep = cols < size
-        out[rows[keep], cols[keep]] = vals[keep]
+        out[rows, cols] = vals
     return pd.Series(list(out))
 
 

@@ -33,7 +33,7 @@ def has_content(col: Column | str) -> Column:
 
 def strip_ws(col: Column | str) -> Column:
     """Remove leading and trailing code points up to U+0020."""
-    return F.regexp_replace(_c(col), r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+    return F.regexp_replace(_c(col), r"^[\x00-\x20]+|[\x00-\x20]+\z", "")
 
 
 def split_ws(col: Column | str) -> Column:
@@ -43,10 +43,15 @@ def split_ws(col: Column | str) -> Column:
         .otherwise(F.split(s, r"[\x00-\x20]+"))
 
 
+def lower_each(col: Column | str) -> Column:
+    """Lower case of every code point by itself: no final sigma, and no added dot for U+0130."""
+    return F.lower(F.translate(_c(col), "\u03a3\u0130", "\u03c3i"))
+
+
 def is_decimal(col: Column | str) -> Column:
     """True when the whole string is a finite decimal number."""
     c = _c(col)
-    return F.coalesce(c.rlike(f"^{DECIMAL}$")
+    return F.coalesce(c.rlike(rf"^{DECIMAL}\z")
                       & (F.abs(c.try_cast("double")) < F.lit(float("inf"))), F.lit(False))
 
 

@@ -1,10 +1,9 @@
 """Bloom filters stored as tables of 64-bit words.
 
 A filter for one category is the rows ``category, word_index, bits`` whose
-bits OR together the positions of its terms. Positions come from double
-hashing of two 64-bit xxhash values of the term: position i is
-``(a + i * b) mod m`` with a and b the two hashes reduced mod m, so nothing
-overflows. Building is a hash aggregate with ``bit_or`` (partial aggregation
+bits OR together the positions of its terms. Position i is an xxhash64 value of the
+term and i, modulo the number of bits: independent hashes, so the false-positive rate is
+the one the sizing promises. Building is a hash aggregate with ``bit_or`` (partial aggregation
 on the map side); testing a key explodes its k positions and equi-joins them
 with the words they fall in. Both run for any number of categories at once,
 and no filter is ever gathered into one row or one task.
@@ -20,9 +19,6 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Salt of the second hash; any fixed string gives an independent hash.
-_SALT = "sinoweave-bloom-2"
-
 
 def filter_bits(capacity: int, fpp: float) -> int:
     return int(math.floor(-capacity * math.log(fpp) / (math.log(2) ** 2)))
@@ -49,10 +45,8 @@ def _mask(position: str) -> Column:
 
 def positions(term: Column, bits: Column, hashes: Column) -> Column:
     """array<long> of the k bit positions of term in a filter of m bits."""
-    a = F.pmod(F.xxhash64(term), bits)
-    b = F.pmod(F.xxhash64(term, F.lit(_SALT)), bits)
     return F.transform(F.sequence(F.lit(0), hashes - 1),
-                       lambda i: F.pmod(a + i.cast("long") * b, bits))
+                       lambda i: F.pmod(F.xxhash64(term, i), bits))
 
 
 def build(terms: DataFrame, plan: DataFrame) -> DataFrame:

@@ -22,8 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_RANGES = 64
-
+from ..session import shuffle_partitions
 
 def _score_ranges(points: DataFrame, score: str, ranges: int) -> list[float]:
     """Falling cut points that split the distinct scores into about ``ranges`` parts."""
@@ -35,7 +34,7 @@ def _score_ranges(points: DataFrame, score: str, ranges: int) -> list[float]:
 
 
 def cumulative_counts(scored: DataFrame, label: str = "label", score: str = "score",
-                      ranges: int = DEFAULT_RANGES) -> DataFrame:
+                      ranges: int | None = None) -> DataFrame:
     """One row per distinct score: ``threshold, tp, fp, point, P, N, prev_tp, prev_fp``.
 
     tp and fp count positives and negatives with score >= threshold; point
@@ -47,7 +46,7 @@ def cumulative_counts(scored: DataFrame, label: str = "label", score: str = "sco
     per_score = scored.groupBy(F.col(score).alias("threshold")).agg(
         F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).cast("long").alias("pos"),
         F.sum(F.when(F.col(label) == 1, 0).otherwise(1)).cast("long").alias("neg"))
-    cuts = _score_ranges(per_score, "threshold", ranges)
+    cuts = _score_ranges(per_score, "threshold", ranges or shuffle_partitions(scored))
     if cuts:
         cut_arr = F.array(*[F.lit(float(c)) for c in cuts])
         rng = F.size(F.filter(cut_arr, lambda c: c >= F.col("threshold")))
@@ -119,12 +118,12 @@ def roc_area_of(cum: DataFrame) -> DataFrame:
     """area_under_roc from a cumulative_counts table."""
     # Each distinct score adds a trapezoid between its point and the previous
     # one; the closing (1, 1) points add nothing.
-    area = cum.agg(F.sum((F.col("fp") - F.col("prev_fp"))
+    area = cum.agg(F.sum((F.col("fp") - F.col("prev_fp")).cast("double")
                          * (F.col("tp") + F.col("prev_tp"))).alias("twice_area"),
                    F.max("P").alias("P"), F.max("N").alias("N"))
     return area.select(
         F.when((F.col("P") > 0) & (F.col("N") > 0),
-               F.col("twice_area") / (2.0 * F.col("P") * F.col("N"))).alias("auc"))
+               F.col("twice_area") / (F.lit(2.0) * F.col("P") * F.col("N"))).alias("auc"))
 
 
 def area_under_pr(scored: DataFrame, label: str = "label", score: str = "score") -> DataFrame:

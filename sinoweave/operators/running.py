@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import shuffle_partitions
+
 
 def max_before(df: DataFrame, order_col: str, value_col: str, out_col: str,
-               ranges: int = 64) -> DataFrame:
+               ranges: int | None = None) -> DataFrame:
     """Add out_col: the largest value_col over rows with a smaller order_col.
 
     order_col must be unique. The keys are cut into ranges by approximate
@@ -16,6 +18,7 @@ def max_before(df: DataFrame, order_col: str, value_col: str, out_col: str,
     maximum inside it. Null when no row has a smaller key.
     """
     cuts = []
+    ranges = ranges or shuffle_partitions(df)
     if ranges > 1:
         qs = df.approxQuantile(order_col, [i / ranges for i in range(1, ranges)], 0.001)
         cuts = sorted(set(q for q in qs if q is not None))

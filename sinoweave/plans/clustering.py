@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import memoized, new_work_dir
-from ..sources.libsvm import with_features
+from ..sources.libsvm import feature_count, with_features
 from ..sources.points import parse_points
 from ..tables import read_table
 from .evaluation import read_samples as valid_samples
@@ -26,7 +26,6 @@ from .models import persisted, samples, SPAM_FEATURES
 KMEANS_SEED = 1
 LDA_SEED = 11
 LDA_TOPICS = 10
-TERM_FEATURES = 2000
 
 
 # ---------------------------------------------------------------- points
@@ -184,8 +183,7 @@ def term_documents(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
     """
     def build():
         parsed = valid_samples(spark, data_dir, "terms")
-        top = parsed.agg(F.max(F.array_max("indices"))).first()[0]
-        vocab = min(TERM_FEATURES, 1 + (top if top is not None else 0))
+        vocab = feature_count(parsed, 1)
         docs = with_features(parsed, vocab, sparse=True).select("sample_id", "features")
         path = new_work_dir(spark, "term-documents")
         docs.write.mode("overwrite").parquet(path)

@@ -20,7 +20,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import has_content, is_decimal, strip_ws
+from ..functions.text import has_content, lower_each, is_decimal, strip_ws
 from ..operators import bloom
 from ..session import checked_collect, memoized, new_work_dir
 from ..tables import distinct_requests, read_table
@@ -62,7 +62,7 @@ def parse_entries(entries: DataFrame) -> DataFrame:
     dropped before counting.
     """
     lines = entries.where(has_content("line"))
-    fields = F.split(F.regexp_replace(F.col("line"), ",+$", ""), ",")
+    fields = F.split(F.regexp_replace(F.col("line"), r",+\z", ""), ",")
     return lines.select("entry_id", fields.alias("f")).where(F.size("f") >= 3).select(
         "entry_id", F.col("f")[0].alias("category"), F.col("f")[2].alias("keyword"))
 
@@ -86,10 +86,10 @@ def unknown_categories(parsed: DataFrame, plan: DataFrame) -> DataFrame:
 def normalize_terms(parsed: DataFrame, plan: DataFrame) -> DataFrame:
     """``entry_id, category, tier, term``: lower-cased keyword minus its label."""
     known = known_entries(parsed, plan)
-    low = F.lower(F.col("keyword"))
+    low = lower_each("keyword")
     return known.where(F.char_length(low) > LABEL_CHARS).select(
         "entry_id", "category", "tier",
-        F.expr(f"substring(lower(keyword), {LABEL_CHARS + 1})").alias("term"))
+        F.substring(low, F.lit(LABEL_CHARS + 1), F.char_length(low)).alias("term"))
 
 
 def exact_tier(terms: DataFrame) -> DataFrame:
@@ -147,10 +147,10 @@ class Dictionary:
         and unique, or ['UNKNOWN'] when no category holds the key.
         """
         distinct_keys = keys.select(key_col).where(F.col(key_col).isNotNull()).distinct()
-        lowered = distinct_keys.select(F.lower(key_col).alias("lkey")).distinct()
+        lowered = distinct_keys.select(lower_each(key_col).alias("lkey")).distinct()
         found = self.hits(lowered, "lkey").groupBy("lkey").agg(
             F.array_sort(F.collect_set("category")).alias("categories"))
-        joined = distinct_keys.withColumn("lkey", F.lower(key_col)).join(found, "lkey", "left")
+        joined = distinct_keys.withColumn("lkey", lower_each(key_col)).join(found, "lkey", "left")
         return joined.select(
             key_col,
             F.coalesce("categories", F.array(F.lit("UNKNOWN"))).alias("categories"))
@@ -332,10 +332,10 @@ def corpus_term_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     tokens = corpus_segment(spark, data_dir).select(F.explode("tokens").alias("token"))
     counts = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("occurrences"))
     d = Dictionary.load(spark, built_dictionary(spark, data_dir))
-    lowered = counts.select(F.lower("token").alias("lkey")).distinct()
+    lowered = counts.select(lower_each("token").alias("lkey")).distinct()
     found = d.hits(lowered, "lkey").groupBy("lkey").agg(
         F.array_sort(F.collect_set("category")).alias("categories"))
-    return counts.withColumn("lkey", F.lower("token")).join(found, "lkey").select(
+    return counts.withColumn("lkey", lower_each("token")).join(found, "lkey").select(
         "token", "occurrences", "categories")
 
 

@@ -37,6 +37,7 @@ VECTOR_SIZE = 50
 MIN_COUNT = 5
 WINDOW = 5
 STEP = 0.025
+TRAINING_PARTITIONS = 8     # fixed, since the vectors depend on it; raise it for larger corpora
 W2V_SEED = 42
 SYNONYMS = 40
 BATCH_SYNONYMS = 10
@@ -58,12 +59,7 @@ def word2vec_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return vocabulary(corpus_segment(spark, data_dir))
 
 
-def training_partitions(spark: SparkSession) -> int:
-    """Word2Vec partitions: the session's parallelism, at most 128."""
-    return max(1, min(128, spark.sparkContext.defaultParallelism))
-
-
-def word2vec_model(spark: SparkSession, data_dir: str, num_partitions: int | None = None):
+def word2vec_model(spark: SparkSession, data_dir: str, num_partitions: int = TRAINING_PARTITIONS):
     """(model, saved path, text export folder) trained on the segmented corpus.
 
     The corpus is read back from the segmented text files, blank lines
@@ -74,7 +70,7 @@ def word2vec_model(spark: SparkSession, data_dir: str, num_partitions: int | Non
         sentences = split_segmented(spark.read.text(text_dir), "value")
         w2v = Word2Vec(vectorSize=VECTOR_SIZE, minCount=MIN_COUNT, windowSize=WINDOW, maxIter=1,
                        stepSize=STEP, seed=W2V_SEED, inputCol="tokens", outputCol="doc_vector",
-                       numPartitions=num_partitions or training_partitions(spark))
+                       numPartitions=num_partitions)
         with persisted(sentences) as s:
             model = w2v.fit(s)
         path = new_work_dir(spark, "word2vec-model")

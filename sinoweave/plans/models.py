@@ -24,11 +24,11 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from ..operators import metrics
-from ..session import memoized, new_work_dir
-from ..sources.libsvm import with_features
+from ..session import matching_names, memoized, new_work_dir
+from ..sources.libsvm import feature_count, with_features
 from .evaluation import read_samples as valid_samples
 
-# Feature counts of the sample data sets (file indices 1..N).
+# Least feature counts of the sample data sets (file indices 1..N); vectors grow with the data.
 SPAM_FEATURES = 300
 REGRESS_FEATURES = 10
 GRADE_FEATURES = 40
@@ -47,7 +47,7 @@ def samples(spark: SparkSession, data_dir: str, dataset: str, num_features: int,
     """
     def build():
         parsed = valid_samples(spark, data_dir, dataset)
-        table = with_features(parsed, num_features, sparse=sparse).select(
+        table = with_features(parsed, feature_count(parsed, num_features), sparse=sparse).select(
             "sample_id", "label", "features")
         path = new_work_dir(spark, f"samples-{dataset}")
         table.write.mode("overwrite").parquet(path)
@@ -201,7 +201,7 @@ def logistic_regression_report(spark: SparkSession, data_dir: str) -> DataFrame:
         roc_points = metrics.roc_curve(scored).count()
         f1_rows = _f1_table(cum).count()
         print(f"logistic: {roc_points} ROC points, {f1_rows} F1 thresholds")
-        reloaded = LogisticRegressionModel.load(path).transform(data).select(
+        reloaded = LogisticRegressionModel.read().session(spark.newSession()).load(path).transform(data).select(
             "sample_id", F.col("prediction").alias("p2"))
         diff = scored.join(reloaded, "sample_id").where(F.col("prediction") != F.col("p2")).count()
         if diff:
@@ -212,7 +212,8 @@ def logistic_regression_report(spark: SparkSession, data_dir: str) -> DataFrame:
     model_threshold = best["model_threshold"] if best is not None else 0.5
     # A probability threshold outside [0, 1] selects all or none of the rows;
     # the model accepts only [0, 1], which selects the same rows.
-    tuned.setThreshold(min(1.0, max(0.0, float(model_threshold))))
+    model_threshold = min(1.0, max(0.0, float(model_threshold)))
+    tuned.setThreshold(model_threshold)
     positives = tuned.transform(data).where(F.col("prediction") == 1.0).count()
     return spark.createDataFrame(
         [(int(model.summary.totalIterations), auc,
@@ -339,7 +340,7 @@ def tree_classifiers_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _importances(spark: SparkSession, vec, n: int) -> DataFrame:
     arr = vec.toArray() if vec is not None else []
-    rows = [(i, float(arr[i]) if i < len(arr) else 0.0) for i in range(n)]
+    rows = [(i, float(arr[i]) if i < len(arr) else 0.0) for i in range(max(n, len(arr)))]
     return spark.createDataFrame(rows, "feature int, importance double")
 
 
@@ -367,7 +368,7 @@ def tree_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     models, _ = tree_models(spark, data_dir)
     _, path = models["tree"]
-    nodes = spark.read.parquet(os.path.join(path, "stages", _stage_dir(path, 2), "data"))
+    nodes = spark.read.parquet(os.path.join(path, "stages", _stage_dir(spark, path, 2), "data"))
     rows = nodes.select("id", "prediction", "leftChild", "rightChild",
                         "split.featureIndex", "split.leftCategoriesOrThreshold",
                         "split.numCategories").collect()
@@ -393,12 +394,11 @@ def tree_describe(spark: SparkSession, data_dir: str) -> DataFrame:
              "left int, right int, prediction double")
 
 
-def _stage_dir(pipeline_path: str, index: int) -> str:
-    stages = os.path.join(pipeline_path.replace("file:", ""), "stages")
-    for name in sorted(os.listdir(stages)):
-        if name.startswith(f"{index}_"):
-            return name
-    raise FileNotFoundError(f"stage {index} not found under {stages}")
+def _stage_dir(spark: SparkSession, pipeline_path: str, index: int) -> str:
+    found = matching_names(spark, os.path.join(pipeline_path, "stages", f"{index}_*"))
+    if not found:
+        raise FileNotFoundError(f"stage {index} not found under {pipeline_path}")
+    return found[0]
 
 
 def print_tree(spark: SparkSession, data_dir: str) -> str:
@@ -407,12 +407,17 @@ def print_tree(spark: SparkSession, data_dir: str) -> str:
     return models["tree"][0].stages[2].toDebugString
 
 
-def saved_model_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every spam sample with the saved forest chain, loaded in a new session."""
-    models, labels = tree_models(spark, data_dir)
-    _, path = models["forest"]
+def saved_model_score(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Score every spam sample with a saved tree chain, loaded in a new session.
+
+    ``path`` is the folder of a saved chain; without it, the forest of this application is used (and
+    trained first if need be).
+    """
+    if path is None:
+        models, _ = tree_models(spark, data_dir)
+        _, path = models["forest"]
     fresh = spark.newSession()
-    loaded = PipelineModel.load(path)
+    loaded = PipelineModel.read().session(fresh).load(path)
     rows = samples(fresh, data_dir, "spam", SPAM_FEATURES)
     scored = _scored_trees(fresh, data_dir, loaded, list(loaded.stages[0].labels), rows)
     return scored.select("sample_id", "predicted_label", F.col("score").alias("probability"))

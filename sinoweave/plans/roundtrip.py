@@ -42,7 +42,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
     w2v, w2v_path, _ = embeddings.word2vec_model(spark, data_dir)
     a = w2v.getVectors().select("word", vector_to_array("vector").alias("v1"))
-    b = Word2VecModel.load(w2v_path).getVectors().select(
+    b = Word2VecModel.read().session(fresh).load(w2v_path).getVectors().select(
         "word", vector_to_array("vector").alias("v2"))
     out.append(("word2vec", *_compare(a, b, "word", F.col("v1") == F.col("v2"))))
 
@@ -54,20 +54,20 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     a = km.transform(pts).select("point_id", F.col("prediction").alias("c1"))
     pts2 = clustering.valid_points(fresh, data_dir).select(
         "point_id", array_to_vector("features").alias("features"))
-    b = KMeansModel.load(km_path).transform(pts2).select("point_id", F.col("prediction").alias("c2"))
+    b = KMeansModel.read().session(fresh).load(km_path).transform(pts2).select("point_id", F.col("prediction").alias("c2"))
     out.append(("kmeans", *_compare(a, b, "point_id", F.col("c1") == F.col("c2"))))
 
     lda, _, lda_path = clustering.lda_model(spark, data_dir)
     docs, _ = clustering.term_documents(spark, data_dir)
     a = lda.transform(docs).select("sample_id", vector_to_array("topicDistribution").alias("m1"))
     docs2, _ = clustering.term_documents(fresh, data_dir)
-    b = LocalLDAModel.load(lda_path).transform(docs2).select("sample_id", vector_to_array("topicDistribution").alias("m2"))
+    b = LocalLDAModel.read().session(fresh).load(lda_path).transform(docs2).select("sample_id", vector_to_array("topicDistribution").alias("m2"))
     out.append(("lda", *_compare(a, b, "sample_id", _close("m1", "m2"))))
 
     lin, _, lin_path = models.linear_model(spark, data_dir)
     reg = models.samples(spark, data_dir, "regress", models.REGRESS_FEATURES)
     a = lin.transform(reg).select("sample_id", F.col("prediction").alias("p1"))
-    b = LinearRegressionModel.load(lin_path).transform(
+    b = LinearRegressionModel.read().session(fresh).load(lin_path).transform(
         models.samples(fresh, data_dir, "regress", models.REGRESS_FEATURES)).select(
         "sample_id", F.col("prediction").alias("p2"))
     out.append(("linear", *_compare(a, b, "sample_id", F.col("p1") == F.col("p2"))))
@@ -77,7 +77,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     spam2 = models.samples(fresh, data_dir, "spam", models.SPAM_FEATURES)
     a = log.transform(spam).select("sample_id", F.col("prediction").alias("p1"),
                                    vector_to_array("probability")[1].alias("q1"))
-    b = LogisticRegressionModel.load(log_path).transform(spam2).select(
+    b = LogisticRegressionModel.read().session(fresh).load(log_path).transform(spam2).select(
         "sample_id", F.col("prediction").alias("p2"), vector_to_array("probability")[1].alias("q2"))
     out.append(("logistic", *_compare(a, b, "sample_id",
                                       (F.col("p1") == F.col("p2")) & (F.col("q1") == F.col("q2")))))
@@ -86,7 +86,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     forest, forest_path = trees["forest"]
     a = forest.transform(spam).select("sample_id", F.col("predicted_label").alias("l1"),
                                       vector_to_array("probability").alias("r1"))
-    b = PipelineModel.load(forest_path).transform(spam2).select(
+    b = PipelineModel.read().session(fresh).load(forest_path).transform(spam2).select(
         "sample_id", F.col("predicted_label").alias("l2"), vector_to_array("probability").alias("r2"))
     out.append(("forest", *_compare(a, b, "sample_id",
                                     (F.col("l1") == F.col("l2")) & (F.col("r1") == F.col("r2")))))

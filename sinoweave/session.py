@@ -75,6 +75,30 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def shuffle_partitions(df: DataFrame) -> int:
+    """The session's number of shuffle partitions, by which jobs choose how many ranges to cut."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _file_system(spark: SparkSession, path: str):
+    """(Hadoop file system, path) so that any storage Spark reads can be listed."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()), where
+
+
+def matching_names(spark: SparkSession, pattern: str) -> list[str]:
+    """Names of the files and folders that match the pattern, sorted."""
+    files, where = _file_system(spark, pattern)
+    return sorted(found.getPath().getName() for found in files.globStatus(where) or [])
+
+
+def folder_version(spark: SparkSession, data_dir: str) -> tuple:
+    """Names, times and sizes of the tables in a folder; changes when files are added or replaced."""
+    files, where = _file_system(spark, os.path.join(data_dir, "*.parquet"))
+    return tuple((t.getPath().getName(), t.getModificationTime(), files.getContentSummary(t.getPath()).getLength())
+                 for t in files.globStatus(where) or [])
+
+
 def materialize(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     """Write df as Parquet under the shared root and read it back.
 
@@ -86,14 +110,6 @@ def materialize(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """Optimizer size estimate of df's plan, in bytes."""
-    try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    except Exception:
-        return 1 << 62
-
-
 def checked_collect(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES,
                     what: str = "table") -> list:
     """Collect a table that must be small, after proving that it is.
@@ -126,10 +142,13 @@ _MEMO: dict[tuple, object] = {}
 def memoized(spark: SparkSession, key: tuple, build):
     """Reuse a result (a written table, a fitted model) within one application.
 
+    ``key`` is the result's name, the data folder, and any settings. A result is built anew once the folder's
+    tables have changed.
+
     Jobs that share an intermediate result, such as the segmented corpus or a
     trained embedding model, compute it once per application and input folder.
     """
-    full = (spark.sparkContext.applicationId, *key)
+    full = (spark.sparkContext.applicationId, *key, folder_version(spark, key[1]))
     if full not in _MEMO:
         _MEMO[full] = build()
     return _MEMO[full]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.dense import densify
 from ..functions.text import DECIMAL, is_decimal, strip_ws
 
-_PAIR = rf"^([0-9]+):({DECIMAL})$"
+_PAIR = rf"^([0-9]+):({DECIMAL})\z"
 
 
 def parse_libsvm(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -58,7 +58,7 @@ def parse_libsvm(lines: DataFrame, line_col: str = "line") -> DataFrame:
 def dense_array(indices: Column | str, values: Column | str, size: int) -> Column:
     """Dense array<double> of the given size; absent indices are 0.0.
 
-    Indices at or beyond size are ignored. Runs as an Arrow-batched pandas
+    The size must exceed every index. Runs as an Arrow-batched pandas
     UDF that fills one numpy matrix per batch.
     """
     @F.pandas_udf("array<double>")
@@ -70,6 +70,12 @@ def dense_array(indices: Column | str, values: Column | str, size: int) -> Colum
     return _dense(idx, val)
 
 
+def feature_count(parsed: DataFrame, least: int = 0) -> int:
+    """Vector width that holds every feature present, and at least ``least``."""
+    top = parsed.agg(F.max(F.array_max("indices"))).first()[0]
+    return max(least, 0 if top is None else top + 1)
+
+
 def with_features(parsed: DataFrame, num_features: int, out_col: str = "features",
                   sparse: bool = False) -> DataFrame:
     """Add an ML vector column built from ``indices`` and ``values``.

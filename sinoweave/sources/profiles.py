@@ -30,16 +30,18 @@ def json_object_variant(text: Column) -> Column:
     lines such as ``{"a":1} x`` and ``{"a":1}}``.
     """
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    alone = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
     first = F.variant_get(wrapped, "$[0]", "variant")
     one = (F.schema_of_variant(wrapped).startswith("ARRAY")
            & F.variant_get(wrapped, "$[1]", "variant").isNull()
            & F.schema_of_variant(first).startswith("OBJECT")
-           & strip_ws(text).endswith("}"))
+           & alone.isNotNull() & strip_ws(text).endswith("}"))
     return F.when(F.coalesce(one, F.lit(False)), first)
 
 
 def profile_fields(v: Column) -> list[Column]:
     """name, age, city, tags and contact columns from a parsed object."""
+    tags = F.variant_get(v, "$.tags", "array<string>")
     tags_type = F.schema_of_variant(F.variant_get(v, "$.tags", "variant"))
     contact_type = F.schema_of_variant(F.variant_get(v, "$.contact", "variant"))
     contact = F.when(
@@ -51,7 +53,7 @@ def profile_fields(v: Column) -> list[Column]:
         _typed(v, "$.age", "BIGINT", "bigint").alias("age"),
         _typed(v, "$.city", "STRING", "string").alias("city"),
         F.when(tags_type.isin("ARRAY<STRING>", "ARRAY<VOID>"),
-               F.variant_get(v, "$.tags", "array<string>")).alias("tags"),
+               F.when(F.forall(tags, lambda t: t.isNotNull()), tags)).alias("tags"),
         contact.alias("contact"),
     ]
 

@@ -7,16 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import matching_names
+
+
+MAX_FILES = 1_000          # files in a batch: a stop loses no more work than this
+
 
 def file_stream(spark: SparkSession, folder: str, schema, glob: str | None = None,
                 max_files: int | None = None) -> DataFrame:
-    """Stream of the Parquet files in folder (optionally only names matching glob)."""
-    reader = spark.readStream.schema(schema)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    """Stream of the Parquet files in folder, at most max_files in a batch.
+
+    With glob, the stream reads the tables in folder whose names match, be they files or folders of part files.
+    """
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files or MAX_FILES) \
+        .parquet(os.path.join(folder, glob) if glob else folder)
 
 
 def write_batch(df: DataFrame, out_dir: str, batch_id: int) -> None:
@@ -26,8 +30,7 @@ def write_batch(df: DataFrame, out_dir: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
     """All written batches with their batch_id column (empty when none yet)."""
-    if not os.path.isdir(out_dir.replace("file:", "")) or not any(
-            n.startswith("batch_id=") for n in os.listdir(out_dir.replace("file:", ""))):
+    if not matching_names(spark, os.path.join(out_dir, "batch_id=*")):
         return spark.createDataFrame([], f"{schema}, batch_id int")
     return spark.read.parquet(out_dir)
 

@@ -48,4 +48,4 @@ def stream_corpus_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return segment_stream(spark, data_dir, read_table(spark, data_dir, "lexicon"),
                           read_table(spark, data_dir, "stop_words"),
                           os.path.join(root, "table"), os.path.join(root, "checkpoint"),
-                          glob="news_docs.parquet")
+                          glob="news_docs.parque[t]")

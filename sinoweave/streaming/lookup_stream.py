@@ -42,4 +42,4 @@ def stream_dict_lookup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_work_dir(spark, "stream-lookup")
     return lookup_stream(spark, data_dir, built_dictionary(spark, data_dir),
                          os.path.join(root, "table"), os.path.join(root, "checkpoint"),
-                         glob="lookup_keys.parquet")
+                         glob="lookup_keys.parque[t]")

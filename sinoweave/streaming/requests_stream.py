@@ -46,7 +46,8 @@ def hourly_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint
                 "prior_max", F.greatest(F.col("prior_max"), F.lit(carried).cast("timestamp")))
         limit = F.col("prior_max") - F.expr(f"INTERVAL {LATENESS_HOURS} HOURS")
         kept = bounded.where(F.col("prior_max").isNull() | (F.col("ts") >= limit))
-        write_batch(kept.select("key_id", F.date_trunc("hour", "ts").alias("window_start"),
+        write_batch(kept.select("key_id", F.timestamp_seconds(
+            F.floor(F.unix_seconds("ts") / 3600) * 3600).alias("window_start"),
                                 "client", "key"), kept_dir, batch_id)
         latest = reqs.agg(F.max("ts").alias("max_ts"))
         if carried is not None:
@@ -80,4 +81,4 @@ def stream_key_requests_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming hourly request counts over the lookup_keys table of a data folder."""
     root = new_work_dir(spark, "stream-requests")
     return hourly_stream(spark, data_dir, os.path.join(root, "out"),
-                         os.path.join(root, "checkpoint"), glob="lookup_keys.parquet")
+                         os.path.join(root, "checkpoint"), glob="lookup_keys.parque[t]")
