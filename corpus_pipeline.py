@@ -60,10 +60,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """``doc_id, lang, source, n_tokens, ids, restored``: token ids, and whether decoding gives the text back."""
     bpe = ByteBpe(spark, os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
-    coded = bpe.encode(docs.select("doc_id", "lang", "source", "text"))
+    coded = bpe.encode(docs.select("doc_id", "lang", "source", "text"), restore=True)
     text = F.coalesce("text", F.lit("")).cast("binary")
     return coded.select("doc_id", "lang", "source", F.size("ids").alias("n_tokens"), "ids",
-                        (bpe.decode(F.col("ids")) == text).alias("restored"))
+                        (F.col("restored") == text).alias("restored"))
 
 
 STAGES = [

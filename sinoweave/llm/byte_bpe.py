@@ -25,7 +25,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 from .batches import text_bytes, text_slices, with_columns
 
-KEPT_PARTS = 400_000      # parts of texts whose ids a task remembers
+KEPT_PARTS = 200_000      # parts of texts whose ids a task remembers
 PART_START = re.compile(r"(?= \S)")
 PLAIN_WORD = re.compile("([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+)([.,;:!?]?)")
 
@@ -123,17 +123,26 @@ class ByteBpe:
         self._spec = spark.sparkContext.broadcast(build_tokenizer(ranks).to_str())
         self._table = spark.sparkContext.broadcast(table)
 
-    def encode(self, docs: DataFrame, text: str = "text") -> DataFrame:
+    def encode(self, docs: DataFrame, text: str = "text", packed: bool = False,
+               restore: bool = False) -> DataFrame:
         """Add ``ids array<int>`` and ``starts array<int>`` to every row.
 
         ``starts`` gives the character of the text in which each token begins; the tokens of a
-        split character share its position. Null and empty texts have no tokens. Columns
-        of these names are replaced.
+        split character share its position. With ``packed``, both are binary instead, 32-bit
+        little-endian integers end to end, which is smaller and quicker to pass on. With ``restore``, a
+        column ``restored binary`` has the bytes that the ids decode to, found in the same pass. Null and empty
+        texts have no tokens. Columns of these names are replaced.
         """
         spec, table = self._spec, self._table
-        kept = [f for f in docs.schema.fields if f.name not in ("ids", "starts")]
-        schema = T.StructType([*kept, T.StructField("ids", T.ArrayType(T.IntegerType())),
-                               T.StructField("starts", T.ArrayType(T.IntegerType()))])
+        kind = T.BinaryType() if packed else T.ArrayType(T.IntegerType())
+        added = {"ids": kind, "starts": kind, **({"restored": T.BinaryType()} if restore else {})}
+        schema = T.StructType([*(f for f in docs.schema.fields if f.name not in added),
+                               *(T.StructField(k, v) for k, v in added.items())])
+
+        def column(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+            if packed:
+                return pa.array([values[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary())
+            return pa.ListArray.from_arrays(ends, values)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             parts = _parts(spec.value)
@@ -142,10 +151,13 @@ class ByteBpe:
                 for rows in text_slices(batch, text):
                     found = [parts.ids(t) if t else b"" for t in rows[text].to_pylist()]
                     ends = np.cumsum([0, *(len(x) // 4 for x in found)]).astype(np.int32)
-                    ids = np.frombuffer(b"".join(found), "<u4").astype(np.int32)
-                    starts = _character_starts(rows[text], widths[ids], ends)
-                    yield with_columns(rows, ids=pa.ListArray.from_arrays(ends, ids),
-                                       starts=pa.ListArray.from_arrays(ends, starts))
+                    ids = np.frombuffer(b"".join(found), "<u4").astype("<i4")
+                    out = {"ids": column(ids, ends),
+                           "starts": column(_character_starts(rows[text], widths[ids], ends), ends)}
+                    if restore:
+                        out["restored"] = pa.array([_joined(table.value, ids[a:b])
+                                                    for a, b in zip(ends, ends[1:])], pa.binary())
+                    yield with_columns(rows, **out)
 
         return docs.mapInArrow(run, schema)
 
@@ -155,8 +167,7 @@ class ByteBpe:
 
         @F.pandas_udf("binary")
         def run(column: pd.Series) -> pd.Series:
-            token = table.value.__getitem__
-            return column.map(lambda x: None if x is None else b"".join(map(token, x.tolist())))
+            return column.map(lambda x: None if x is None else _joined(table.value, x))
 
         return run(ids)
 
@@ -173,6 +184,10 @@ class ByteBpe:
         return run(self.decode(ids))
 
 
+def _joined(table: list[bytes], ids: np.ndarray) -> bytes:
+    return b"".join(map(table.__getitem__, ids.tolist()))
+
+
 def _character_starts(texts: pa.Array, widths: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The character, counted from its text's start, in which each token's first byte lies."""
     data, offsets = text_bytes(texts)

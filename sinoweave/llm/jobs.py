@@ -7,11 +7,8 @@ without storing them.
 
 from __future__ import annotations
 
-import hashlib
 import os
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,22 +38,16 @@ def fold(key: Column, folds: int) -> Column:
     return F.crc32(key.cast("string")) % folds
 
 
-@F.pandas_udf("string")
-def ids_digest(ids: pd.Series) -> pd.Series:
-    """SHA-256 of token ids as little-endian unsigned 32-bit integers."""
-    return ids.map(lambda x: hashlib.sha256(np.asarray(x, "<u4").tobytes()).hexdigest())
-
-
 def byte_bpe_roundtrip(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Encode every document, decode the ids, and return digests of both.
 
     ``vocabulary`` is a rank file, by default that of many languages in the folder TOKENIZER_DIR.
     """
     bpe = ByteBpe(spark, vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
-    docs = bpe.encode(read_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
-    return docs.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                       ids_digest("ids").alias("ids_sha256"),
-                       F.sha2(bpe.decode(F.col("ids")), 256).alias("decoded_sha256"))
+    docs = bpe.encode(read_table(spark, data_dir, "documents").select("doc_id", "text"),
+                      packed=True, restore=True)
+    return docs.select("doc_id", F.floor(F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                       F.sha2("ids", 256).alias("ids_sha256"), F.sha2("restored", 256).alias("decoded_sha256"))
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ from .batches import text_slices, with_columns
 
 WINDOW_CHARS = 32_768
 OVERLAP_CHARS = 256
-KEPT_WORDS = 400_000      # words whose token starts a task remembers
+KEPT_WORDS = 200_000      # words whose token starts a task remembers
 PLAIN_WORD = re.compile("[a-z]+")
 
 
