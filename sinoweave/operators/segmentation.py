@@ -63,14 +63,14 @@ class Segmenter:
 
 def segment_documents(spark: SparkSession, docs: DataFrame, lexicon: DataFrame,
                       stop_words: DataFrame | None, text_col: str = "body",
-                      key_col: str = "doc_id") -> DataFrame:
-    """``key, tokens, segmented`` for each row of docs.
+                      key_col: str = "doc_id", keep: tuple[str, ...] = ()) -> DataFrame:
+    """``key, tokens, segmented`` for each row of docs, after the columns named in ``keep``.
 
     Text is width-folded, segmented with the lexicon and stripped of stop
     words; segmented joins the tokens with single spaces.
     """
     seg = Segmenter(spark, lexicon, stop_words)
-    out = docs.select(key_col, seg.tokens(text_col).alias("tokens"))
+    out = docs.select(key_col, *keep, seg.tokens(text_col).alias("tokens"))
     return out.withColumn("segmented", F.array_join("tokens", " "))
 
 

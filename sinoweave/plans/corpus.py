@@ -22,14 +22,14 @@ from ..tables import distinct_docs, distinct_requests, read_table
 def segmented_corpus(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
     """The segmented corpus as a written table, plus its text-line folder.
 
-    Computed once per application and folder: one row per distinct doc_id with
-    tokens and segmented text, written as Parquet (which cuts lineage), and
+    Computed once per application and folder: one row per distinct doc_id with its
+    channel, tokens and segmented text, written as Parquet (which cuts lineage), and
     the segmented text written as one line per document, empty lines kept.
     """
     def build():
-        docs = distinct_docs(spark, data_dir, "body")
+        docs = distinct_docs(spark, data_dir, "channel", "body")
         seg = segment_documents(spark, docs, read_table(spark, data_dir, "lexicon"),
-                                read_table(spark, data_dir, "stop_words"))
+                                read_table(spark, data_dir, "stop_words"), keep=("channel",))
         root = new_work_dir(spark, "segmented-corpus")
         table_dir = os.path.join(root, "table")
         text_dir = os.path.join(root, "text")

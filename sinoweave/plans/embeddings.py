@@ -28,10 +28,10 @@ from ..functions.text import strip_ws
 from ..functions.width import to_halfwidth
 from ..operators.segmentation import split_segmented
 from ..session import BROADCAST_LIMIT_BYTES, checked_collect, memoized, new_work_dir
-from ..tables import distinct_docs, read_table
+from ..tables import read_table
 from .clustering import fit_lda
 from .corpus import corpus_segment, segmented_corpus
-from .models import persisted
+from .models import SPLIT_SEED, persisted, split_column
 
 VECTOR_SIZE = 50
 MIN_COUNT = 5
@@ -198,20 +198,44 @@ def doc_vector_clusters(spark: SparkSession, data_dir: str, k: int = 12) -> Data
 
 def vocabulary_model(spark: SparkSession, data_dir: str, input_col: str = "tokens",
                      output_col: str = "counts") -> CountVectorizerModel:
-    """Count vectorizer over the embedding vocabulary (words seen five times or more)."""
-    vocab = checked_collect(word2vec_vocabulary(spark, data_dir).orderBy(
-        F.col("count").desc(), "word").select("word"), what="vocabulary")
-    words = [r["word"] for r in vocab]
+    """Count vectorizer over the embedding vocabulary (words seen five times or more).
+
+    The models that use it hold the vocabulary on Spark's driver anyway, so it passes through here whole.
+    """
+    vocab = word2vec_vocabulary(spark, data_dir).orderBy(F.col("count").desc(), "word")
+    words = [r["word"] for r in vocab.select("word").toLocalIterator()]
     return CountVectorizerModel.from_vocabulary(words, inputCol=input_col, outputCol=output_col)
 
 
-def corpus_lda_topics(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
-    """Ten topics over the corpus word counts, with each topic's ten heaviest words."""
+def word_counts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, CountVectorizerModel]:
+    """``doc_id, features`` of the documents with a vocabulary word, and the model that counted them."""
     cv = vocabulary_model(spark, data_dir, output_col="features")
     docs = cv.transform(corpus_segment(spark, data_dir).select("doc_id", "tokens"))
-    docs = docs.where(F.size(vector_to_array("features").alias("a")) > 0) \
-        .where(F.aggregate(vector_to_array("features"), F.lit(0.0), lambda a, x: a + x) > 0)
-    with persisted(docs.select("doc_id", "features")) as train:
+    return docs.where(F.size(F.unwrap_udt("features")["values"]) > 0).select("doc_id", "features"), cv
+
+
+def corpus_topic_count(spark: SparkSession, data_dir: str, choices: tuple[int, ...] = (5, 10, 20, 40),
+                       seed: int = SPLIT_SEED) -> DataFrame:
+    """How well models of several topic counts foretell held-out documents, and which does best.
+
+    A seeded hash of doc_id puts about 70% of the documents into training, the same for every model. The
+    lowest log-perplexity of the rest wins, with ties to fewer topics.
+    """
+    docs, _ = word_counts(spark, data_dir)
+    counted = F.aggregate(F.unwrap_udt("features")["values"], F.lit(0.0), lambda a, x: a + x)
+    with persisted(docs.withColumn("split", split_column("doc_id", seed))) as rows:
+        train, held_out = rows.where("split = 'train'"), rows.where("split = 'test'")
+        tokens = int(held_out.agg(F.coalesce(F.sum(counted), F.lit(0.0))).first()[0])
+        scores = [(k, float(fit_lda(train, k).logPerplexity(held_out)) if tokens else None) for k in sorted(choices)]
+    best = min(scores, key=lambda s: (s[1] is None, s[1] or 0.0))[0]
+    return spark.createDataFrame([(k, tokens, p, k == best) for k, p in scores],
+                                 "topics int, held_out_tokens bigint, log_perplexity double, chosen boolean")
+
+
+def corpus_lda_topics(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+    """Ten topics over the corpus word counts, with each topic's ten heaviest words."""
+    docs, cv = word_counts(spark, data_dir)
+    with persisted(docs) as train:
         model = fit_lda(train)
     topics = model.describeTopics(top)
     vocab = cv.vocabulary
@@ -223,25 +247,26 @@ def corpus_lda_topics(spark: SparkSession, data_dir: str, top: int = 10) -> Data
         "topic", (F.col("pos") + 1).cast("int").alias("rank"),
         F.col("tw.termIndices").cast("int").alias("term"),
         F.col("tw.termWeights").cast("double").alias("weight")) \
-        .join(F.broadcast(vocab_df), "term").select("topic", "rank", "word", "weight")
+        .join(vocab_df, "term").select("topic", "rank", "word", "weight")
 
 
-def channel_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Softmax channel classifier over word counts; predictions for held-out documents.
+def channel_classifier(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED) -> DataFrame:
+    """Softmax channel classifier over word counts, with predictions for held-out documents.
 
-    Documents with doc_id mod 10 below 7 train; the rest are scored.
+    A seeded hash of doc_id puts about 70% of the documents into training; those have no prediction.
     """
     cv = vocabulary_model(spark, data_dir, output_col="features")
-    channels = distinct_docs(spark, data_dir, "channel").where(F.col("channel").isNotNull()) \
-        .select("doc_id", F.lower(strip_ws(F.col("channel"))).alias("channel"))
-    tokens = corpus_segment(spark, data_dir).select("doc_id", "tokens")
-    data = cv.transform(channels.join(tokens, "doc_id"))
-    train = data.where(F.pmod(F.col("doc_id"), F.lit(10)) < 7)
-    test = data.where(F.pmod(F.col("doc_id"), F.lit(10)) >= 7)
+    docs = segmented_corpus(spark, data_dir)[0].where(F.col("channel").isNotNull()).select(
+        "doc_id", F.lower(strip_ws(F.col("channel"))).alias("channel"), "tokens",
+        split_column("doc_id", seed).alias("split"))
+    data = cv.transform(docs)
+    train, test = data.where("split = 'train'"), data.where("split = 'test'")
     indexer = StringIndexer(inputCol="channel", outputCol="label").fit(train)
     lr = LogisticRegression(maxIter=10, regParam=0.3, elasticNetParam=0.8, family="multinomial")
     with persisted(indexer.transform(train)) as t:
         model = lr.fit(t)
     decoder = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)
     scored = decoder.transform(model.transform(test))
-    return scored.select("doc_id", "channel", "predicted")
+    columns = ("doc_id", "channel", "split", "predicted")
+    return scored.select(*columns).unionByName(
+        train.withColumn("predicted", F.lit(None).cast("string")).select(*columns))

@@ -10,6 +10,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from .session import materialize, memoized
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -23,12 +26,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def distinct_docs(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """One row per doc_id of news_docs, with the requested columns.
 
-    Rows that share a doc_id are identical copies, so any copy may be kept.
-    Projecting before the de-duplication keeps the shuffle to the columns the
-    job reads.
+    Rows that share a doc_id are identical copies, and the first of them by file and
+    row number is kept. Only ids and row places are shuffled, to list the repeated ids;
+    texts stay in the task that reads them as long as that list is small enough for Spark to
+    broadcast.
     """
     cols = ["doc_id", *[c for c in columns if c != "doc_id"]]
-    return read_table(spark, data_dir, "news_docs").select(*cols).dropDuplicates(["doc_id"])
+    docs = read_table(spark, data_dir, "news_docs")
+    place = F.struct("_metadata.file_path", "_metadata.row_index")
+
+    def repeated_ids():
+        return materialize(docs.select("doc_id", place.alias("place")).groupBy("doc_id")
+                           .agg(F.min("place").alias("first_place"), F.count("*").alias("copies"))
+                           .where("copies > 1").drop("copies"), spark, "repeated-docs")
+
+    repeated = memoized(spark, ("repeated-docs", data_dir), repeated_ids)
+    return docs.select(*cols, place.alias("place")).join(repeated, "doc_id", "left") \
+        .where(F.col("first_place").isNull() | (F.col("place") == F.col("first_place"))).select(*cols)
 
 
 def distinct_requests(spark: SparkSession, data_dir: str) -> DataFrame:
