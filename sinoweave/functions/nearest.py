@@ -1,48 +1,48 @@
-"""Per-batch nearest-word ranking for the batch synonym job.
+"""Ranks of the nearest vectors inside one block of queries and one block of candidates.
 
-Each call ranks the whole vocabulary for a batch of query words with one
-matrix-vector product per word against unit-length vectors (cosine
-similarity), keeps the best n other words, and breaks ties by word. The
-module depends on numpy and pandas only and is pickled by value, so executors
-need no copy of the package.
+Similarities come from matrix products of unit-length vectors (cosine). The module depends on numpy and
+pandas only and is pickled by value, so executors need no copy of the package.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 
 
-def top_words(keys: Iterator[pd.DataFrame], matrix_bc, words_bc, n: int) -> Iterator[pd.DataFrame]:
-    """``key, rank, word, similarity`` rows for every key found in the vocabulary."""
-    words = words_bc.value
-    unit = matrix_bc.value
-    index = {w: i for i, w in enumerate(words)}
-    for batch in keys:
-        out_key, out_rank, out_word, out_sim = [], [], [], []
-        for key in batch["key"]:
-            i = index.get(key)
-            m = min(n, len(words) - 1)
-            if i is None or m <= 0:
-                continue
-            sims = unit @ unit[i]
-            sims[i] = -np.inf
-            # Every word tying with the m-th best similarity competes by word.
-            cut = np.partition(sims, -m)[-m]
-            cand = sorted(np.nonzero(sims >= cut)[0], key=lambda j: (-sims[j], words[j]))[:m]
-            for r, j in enumerate(cand, start=1):
-                out_key.append(key)
-                out_rank.append(r)
-                out_word.append(words[j])
-                out_sim.append(float(sims[j]))
-        yield pd.DataFrame({"key": pd.Series(out_key, dtype=object),
-                            "rank": pd.Series(out_rank, dtype="int32"),
-                            "word": pd.Series(out_word, dtype=object),
-                            "similarity": pd.Series(out_sim, dtype="float64")})
+ROWS_AT_ONCE = 256
+
+
+def _matrix(vectors: pd.Series) -> np.ndarray:
+    return np.stack(vectors.to_numpy()).astype(np.float64)
+
+
+def top_of_block(queries: pd.DataFrame, targets: pd.DataFrame, n: int) -> pd.DataFrame:
+    """``query, target, similarity`` of the n nearest targets of each query, itself left out.
+
+    Targets as similar as the n-th compete by name.
+    """
+    found = []
+    if len(queries) and len(targets):
+        names = targets["target"].to_numpy()
+        matrix = _matrix(targets["vector"]).T
+        for start in range(0, len(queries), ROWS_AT_ONCE):
+            part = queries.iloc[start:start + ROWS_AT_ONCE]
+            for query, row in zip(part["query"], np.clip(_matrix(part["vector"]) @ matrix, -1.0, 1.0)):
+                row[names == query] = -np.inf
+                cut = np.partition(row, -n)[-n] if len(row) > n else -np.inf
+                near = np.nonzero((row >= cut) & (row > -np.inf))[0]
+                found += [(query, names[i], row[i]) for i in sorted(near, key=lambda i: (-row[i], names[i]))[:n]]
+    return pd.DataFrame(found, columns=["query", "target", "similarity"])
+
+
+def nearest_cells(vectors: pd.Series, centres: np.ndarray, n: int) -> pd.Series:
+    """Numbers of the n centres nearest to each vector, the nearest first."""
+    distances = (centres ** 2).sum(1) - 2 * _matrix(vectors) @ centres.T
+    return pd.Series(list(np.argsort(distances, axis=1, kind="stable")[:, :n].astype(np.int32)))
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

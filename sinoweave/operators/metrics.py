@@ -91,7 +91,11 @@ def _rate(num: Column, den: Column) -> Column:
 def roc_curve(scored: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
     """``point, threshold, fpr, tpr``: (0, 0), one point per distinct score
     from the highest, then (1, 1) once more. A rate with no divisor is null."""
-    cum = cumulative_counts(scored, label, score)
+    return roc_curve_of(cumulative_counts(scored, label, score))
+
+
+def roc_curve_of(cum: DataFrame) -> DataFrame:
+    """roc_curve from a cumulative_counts table."""
     inner = cum.select(
         "point", "threshold",
         _rate(F.col("fp"), F.col("N")).alias("fpr"),

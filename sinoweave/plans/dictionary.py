@@ -225,17 +225,20 @@ def built_dictionary(spark: SparkSession, data_dir: str) -> str:
     """Folder of the dictionary built from a data folder (built once per application)."""
     def build():
         d = Dictionary.build(_sizes(spark, data_dir), _entries(spark, data_dir))
-        return d.save(new_work_dir(spark, "dictionary"))
+        path = d.save(new_work_dir(spark, "dictionary"))
+        dict_known_categories(spark, data_dir).write.parquet(os.path.join(path, "unknown"))
+        return path
     return memoized(spark, ("dictionary", data_dir), build)
 
 
 def dict_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and save both tiers; report entries and distinct terms per category.
 
-    Unknown categories are reported by dict_known_categories; the saved
-    folder answers dict_lookup_keys.
+    The entries of unknown categories, which the build skips, are listed in a table beside the saved
+    tiers. The saved folder answers dict_lookup_keys.
     """
-    built_dictionary(spark, data_dir)
+    path = built_dictionary(spark, data_dir)
+    print(f"dictionary saved to {path}; its table unknown lists the categories without a declared size")
     terms, plan = _terms(spark, data_dir)
     counts = terms.groupBy("category").agg(
         F.count(F.lit(1)).alias("entries"), F.countDistinct("term").alias("distinct_terms"))

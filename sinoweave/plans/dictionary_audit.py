@@ -61,7 +61,7 @@ def _clean_sql(column: str) -> str:
 
 
 DICT_MISSING_TERMS_SQL = f"""WITH {PLAN_CTE},
-asked AS (SELECT DISTINCT key_id, ts, client, {_clean_sql("key")} AS key FROM lookup_keys)
+asked AS (SELECT DISTINCT key_id, CAST(ts AS TIMESTAMP) AS ts, client, {_clean_sql("key")} AS key FROM lookup_keys)
 SELECT key, count(*) AS requests, count(DISTINCT client) AS clients, min(ts) AS first_ts, max(ts) AS last_ts
 FROM asked WHERE length(key) > 0 AND key NOT IN (SELECT {_clean_sql("term")} FROM terms)
 GROUP BY key"""

@@ -6,15 +6,12 @@ vocabulary and vectors are model-sized (bounded by the minimum count), so the
 vector table is a DataFrame that may be broadcast after a size check.
 
 Nearest-word search compares one query vector with the vector table inside
-Spark expressions. The batch form scores many keys at once: keys are
-partitioned across tasks, each task holds the unit-length vocabulary matrix
-(broadcast once, checked for size) and ranks every word for its keys with one
-matrix product per Arrow batch, so no key-word pair is ever a row.
+Spark expressions. Searches for many words or documents at once rank blocks of candidates for blocks
+of queries (see operators.neighbours).
 """
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import (CountVectorizerModel, IndexToString, StringIndexer, Word2Vec,
@@ -23,11 +20,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.nearest import top_words
 from ..functions.text import strip_ws
 from ..functions.width import to_halfwidth
+from ..operators.neighbours import CELL_ROWS, nearest, unit
 from ..operators.segmentation import split_segmented
-from ..session import BROADCAST_LIMIT_BYTES, checked_collect, memoized, new_work_dir
+from ..session import materialize, memoized, new_work_dir
 from ..tables import read_table
 from .clustering import fit_lda
 from .corpus import corpus_segment, segmented_corpus
@@ -154,20 +151,15 @@ def word2vec_synonyms(spark: SparkSession, data_dir: str, word: str | None = Non
 
 def word2vec_synonyms_batch(spark: SparkSession, data_dir: str, n: int = BATCH_SYNONYMS) -> DataFrame:
     """Ten nearest words of every distinct (folded, trimmed) lookup key in the vocabulary."""
-    vectors = word_vectors(spark, data_dir)
-    rows = checked_collect(vectors, limit_bytes=BROADCAST_LIMIT_BYTES, what="word vectors")
-    words = [r["word"] for r in rows]
-    mat = np.asarray([r["vector"] for r in rows], dtype=np.float64).reshape(len(rows), -1)
-    norms = np.linalg.norm(mat, axis=1, keepdims=True)
-    unit = np.divide(mat, norms, out=np.zeros_like(mat), where=norms > 0)
-    sc = spark.sparkContext
-    matrix_bc, words_bc = sc.broadcast(unit), sc.broadcast(words)
-    keys = read_table(spark, data_dir, "lookup_keys").where(F.col("key").isNotNull()) \
-        .select(strip_ws(to_halfwidth(F.col("key"))).alias("key")).distinct()
-    in_vocab = keys.join(vectors.select(F.col("word").alias("key")), "key", "left_semi")
-    return in_vocab.mapInPandas(
-        lambda it: top_words(it, matrix_bc, words_bc, n),
-        "key string, rank int, word string, similarity double")
+    vectors = materialize(word_vectors(spark, data_dir).select("word", unit(F.col("vector")).alias("vector"))
+                          .where("vector IS NOT NULL"), spark, "unit-vectors")
+    keys = read_table(spark, data_dir, "lookup_keys") \
+        .select(strip_ws(to_halfwidth(F.col("key"))).alias("word")).distinct()
+    # A vocabulary is small enough for one cell, which makes the search exact.
+    found = nearest(materialize(vectors.join(keys, "word", "left_semi").withColumnRenamed("word", "query"),
+                                spark, "query-vectors"),
+                    vectors.withColumnRenamed("word", "target"), n, cell_rows=1 << 62)
+    return found.select(F.col("query").alias("key"), "rank", F.col("target").alias("word"), "similarity")
 
 
 def word2vec_doc_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,6 +169,32 @@ def word2vec_doc_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.transform(docs).select("doc_id", vector_to_array("doc_vector").alias("doc_vector"))
 
 
+def related_documents(spark: SparkSession, data_dir: str, n: int = 10, cell_rows: int = CELL_ROWS) -> DataFrame:
+    """The n other documents whose mean word vectors are most similar to each document's.
+
+    Documents with equal vectors are searched for once. Each such class offers its n + 1 smallest ids, which
+    is all that any document can need from it, and the class's answer is then joined to its members.
+    """
+    docs = materialize(word2vec_doc_vectors(spark, data_dir).select("doc_id", unit(F.col("doc_vector")).alias("vector"))
+                       .where("vector IS NOT NULL"), spark, "doc-vectors")
+    place = F.row_number().over(Window.partitionBy("vector").orderBy("doc_id"))
+    classes = materialize(docs.withColumn("place", place).where(F.col("place") <= n + 1).groupBy("vector").agg(
+        F.min("doc_id").alias("first_id"), F.array_sort(F.collect_list("doc_id")).alias("ids")), spark, "vector-classes")
+    found = nearest(classes.select(F.col("first_id").alias("query"), "vector"),
+                    classes.select(F.col("first_id").alias("target"), "vector"), n, cell_rows=cell_rows)
+    offered = found.join(classes.select(F.col("first_id").alias("target"), "ids"), "target") \
+        .select("query", "similarity", "ids") \
+        .unionByName(classes.select(F.col("first_id").alias("query"), F.lit(1.0).alias("similarity"), "ids"))
+    ranked = F.array_sort(F.collect_list(F.struct((-F.col("similarity")).alias("distance"), "id")))
+    answers = offered.select("query", "similarity", F.explode("ids").alias("id")).groupBy("query") \
+        .agg(F.slice(ranked, 1, n + 1).alias("near"))
+    members = docs.join(classes.select("vector", F.col("first_id").alias("query")), "vector").select("doc_id", "query")
+    others = F.slice(F.filter("near", lambda x: x["id"] != F.col("doc_id")), 1, n)
+    return members.join(answers, "query").select("doc_id", F.posexplode(others).alias("pos", "other")).select(
+        "doc_id", (F.col("pos") + 1).alias("rank"), F.col("other.id").alias("related_id"),
+        (-F.col("other.distance")).alias("similarity"))
+
+
 def doc_vector_clusters(spark: SparkSession, data_dir: str, k: int = 12) -> DataFrame:
     """Twelve k-means clusters of the documents' mean word vectors.
 

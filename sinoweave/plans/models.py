@@ -11,14 +11,17 @@ application and data folder so that jobs which share a model fit it once.
 from __future__ import annotations
 
 import os
+from multiprocessing.pool import ThreadPool
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier,
                                        LogisticRegression, LogisticRegressionModel,
                                        RandomForestClassifier)
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
@@ -33,6 +36,7 @@ SPAM_FEATURES = 300
 REGRESS_FEATURES = 10
 GRADE_FEATURES = 40
 SPLIT_SEED = 7
+FITS_AT_ONCE = 4         # models of one tuning job that are fitted side by side
 MODEL_SEED = 1
 
 
@@ -75,6 +79,20 @@ def split_column(key: str = "sample_id", seed: int = SPLIT_SEED, train_share: fl
     return F.when(u < train_share, "train").otherwise("test")
 
 
+def write_report(spark: SparkSession, name: str, **tables: DataFrame) -> str:
+    """Write a job's report tables as Parquet, one folder for each, and return the folder that holds them."""
+    root = new_work_dir(spark, name)
+    for part, table in tables.items():
+        table.write.parquet(os.path.join(root, part))
+    print(f"{name}: {', '.join(tables)} written to {root}")
+    return root
+
+
+def _objectives(spark: SparkSession, history: list) -> DataFrame:
+    """``iteration, objective`` of a fit."""
+    return spark.createDataFrame([(i, float(v)) for i, v in enumerate(history)], "iteration int, objective double")
+
+
 # ---------------------------------------------------------------- linear regression
 
 def linear_model(spark: SparkSession, data_dir: str):
@@ -101,10 +119,13 @@ def linear_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 def linear_regression_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients, fit history and training error of the elastic-net fit.
 
-    Also checks that the saved model, reloaded, predicts the same.
+    Writes the objective of each iteration and the residual of each sample as tables, and
+    checks that the saved model, reloaded, predicts the same.
     """
     model, history, path = linear_model(spark, data_dir)
     scored = linear_predict(spark, data_dir)
+    write_report(spark, "linear-report", objectives=_objectives(spark, history),
+                 residuals=linear_residuals(spark, data_dir))
     reloaded = LinearRegressionModel.load(path).transform(
         samples(spark, data_dir, "regress", REGRESS_FEATURES))
     diff = scored.join(reloaded.select("sample_id", F.col("prediction").alias("p2")), "sample_id") \
@@ -155,8 +176,7 @@ def logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Objective per iteration of the binary spam fit."""
     _, history, _ = logistic_model(spark, data_dir)
-    rows = [(i, float(v)) for i, v in enumerate(history)]
-    return spark.createDataFrame(rows, "iteration int, objective double")
+    return _objectives(spark, history)
 
 
 def logistic_predict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,7 +207,8 @@ def _f1_table(cum: DataFrame) -> DataFrame:
 def logistic_regression_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Binary fit, ROC and F1 evaluation, best threshold set on the model.
 
-    The softmax form is fitted on the same samples as well, and the saved
+    Writes the objective of each iteration, the ROC curve and the F1 score of each threshold as
+    tables. The softmax form is fitted on the same samples as well, and the saved
     binary model is reloaded and checked to predict the same.
     """
     model, history, path = logistic_model(spark, data_dir)
@@ -198,9 +219,8 @@ def logistic_regression_report(spark: SparkSession, data_dir: str) -> DataFrame:
             persisted(metrics.cumulative_counts(scored)) as cum:
         auc = metrics.roc_area_of(cum).first()["auc"]
         best = metrics.best_threshold_of(cum).first()
-        roc_points = metrics.roc_curve(scored).count()
-        f1_rows = _f1_table(cum).count()
-        print(f"logistic: {roc_points} ROC points, {f1_rows} F1 thresholds")
+        write_report(spark, "logistic-report", objectives=_objectives(spark, history),
+                     roc_curve=metrics.roc_curve_of(cum), f1_by_threshold=_f1_table(cum))
         reloaded = LogisticRegressionModel.read().session(spark.newSession()).load(path).transform(data).select(
             "sample_id", F.col("prediction").alias("p2"))
         diff = scored.join(reloaded, "sample_id").where(F.col("prediction") != F.col("p2")).count()
@@ -223,6 +243,36 @@ def logistic_regression_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "model_threshold double, positives bigint")
 
 
+def classifier_tuning(spark: SparkSession, data_dir: str, folds: int = 3, seed: int = SPLIT_SEED) -> DataFrame:
+    """Cross-validated AUC of nine regularisation settings of the spam model, and the one chosen.
+
+    A seeded hash puts each sample into a fold. A fold without both classes has no AUC and doesn't count. The
+    best mean wins, with ties to the stronger regularisation; that setting is then fitted on all samples and saved.
+    """
+    lr = _logistic("binomial")
+    grid = ParamGridBuilder().addGrid(lr.regParam, [0.01, 0.1, 0.3]).addGrid(lr.elasticNetParam, [0.0, 0.5, 0.8]).build()
+    evaluator = BinaryClassificationEvaluator(numBins=0)  # the exact curve
+    areas = [[] for _ in grid]
+    fold = F.pmod(F.xxhash64(F.lit(seed), "sample_id"), F.lit(folds))
+    with persisted(samples(spark, data_dir, "spam", SPAM_FEATURES).withColumn("fold", fold)) as data:
+        for k in range(folds):
+            held_out = data.where(F.col("fold") == k)
+            if held_out.agg(F.countDistinct("label")).first()[0] < 2:
+                continue
+            train = data.where(F.col("fold") != k)
+            with ThreadPool(FITS_AT_ONCE) as pool:
+                found = pool.map(lambda p: evaluator.evaluate(lr.fit(train, p).transform(held_out)), grid)
+            for area, values in zip(found, areas):
+                values.append(area)
+        scores = [(p[lr.regParam], p[lr.elasticNetParam], sum(a) / len(a) if a else None) for p, a in zip(grid, areas)]
+        best = max(range(len(grid)), key=lambda i: (scores[i][2] or 0.0, *scores[i][:2]))
+        path = new_work_dir(spark, "tuned-model")
+        lr.fit(data, grid[best]).write().save(path)
+    print(f"tuned model saved to {path}")
+    return spark.createDataFrame([(*s, i == best) for i, s in enumerate(scores)],
+                                 "reg_param double, mixing double, mean_auc double, chosen boolean")
+
+
 # ---------------------------------------------------------------- indexing and splits
 
 def index_labels(spark: SparkSession, data_dir: str, dataset: str = "grade") -> DataFrame:
@@ -286,11 +336,10 @@ def tree_models(spark: SparkSession, data_dir: str):
         decoder = IndexToString(inputCol="prediction", outputCol="predicted_label",
                                 labels=label_ix.labels)
         out = {}
-        with persisted(data.withColumn("split", split_column())) as all_rows:
-            train = all_rows.where(F.col("split") == "train")
+        train = data.where(split_column() == "train")
+        with persisted(feature_ix.transform(label_ix.transform(train)).drop("features")) as indexed:
             for kind in TREE_MODELS:
-                pipe = Pipeline(stages=[label_ix, feature_ix, _tree_estimator(kind), decoder])
-                model = pipe.fit(train)
+                model = PipelineModel([label_ix, feature_ix, _tree_estimator(kind).fit(indexed), decoder])
                 path = new_work_dir(spark, f"{kind}-pipeline")
                 model.write().overwrite().save(path)
                 out[kind] = (model, path)
@@ -316,8 +365,12 @@ def _scored_trees(spark, data_dir, model, labels, rows: DataFrame) -> DataFrame:
 
 
 def tree_classifiers_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test-set accuracy, weighted metrics and curve areas of the three tree models."""
+    """Test-set accuracy, weighted metrics and curve areas of the three tree models.
+
+    Prints the splits of the single tree.
+    """
     models, labels = tree_models(spark, data_dir)
+    print(models["tree"][0].stages[2].toDebugString)
     data = samples(spark, data_dir, "spam", SPAM_FEATURES).withColumn("split", split_column())
     test = data.where(F.col("split") == "test")
     rows = []
@@ -401,12 +454,6 @@ def _stage_dir(spark: SparkSession, pipeline_path: str, index: int) -> str:
     return found[0]
 
 
-def print_tree(spark: SparkSession, data_dir: str) -> str:
-    """The single tree's splits as text (the estimator's debug string)."""
-    models, _ = tree_models(spark, data_dir)
-    return models["tree"][0].stages[2].toDebugString
-
-
 def saved_model_score(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Score every spam sample with a saved tree chain, loaded in a new session.
 

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
-from sinoweave.plans import corpus
+from sinoweave.plans import corpus, embeddings
 from sinoweave.streaming.corpus_stream import segment_stream
-from sinoweave.streaming.requests_stream import hourly_stream
+from sinoweave.streaming.requests_stream import hourly_counts, hourly_stream
+from sinoweave.streaming.vector_stream import doc_vector_stream
 from sinoweave.tables import read_table
 
 
@@ -68,3 +71,34 @@ def test_hourly_stream_matches_brute_force(spark, sf001, scratch_dir):
     rows = [(r["key_id"], r["ts"], r["client"], r["key"]) for r in reqs.collect()]
     expected = brute_hourly(rows)
     assert {(r["window_start"], r["client"]): (r["requests"], r["distinct_keys"]) for r in got} == expected
+
+
+def test_windows_close_for_good(spark, scratch_dir):
+    """Made-up requests over ten days: old windows are counted once and their requests let go."""
+    start = datetime(2026, 3, 1)
+    rows = [(i, start + timedelta(hours=3 * i), "web", f"k{i % 5}") for i in range(80)]
+    src, out, ck = (os.path.join(scratch_dir, part) for part in ("src", "out", "ck"))
+    os.makedirs(src)
+    got = []
+    for name, part in (("a", rows[:40]), ("b", rows[40:] + rows[:1])):
+        _land(spark.createDataFrame(part, "key_id bigint, ts timestamp, client string, key string"), src, name)
+        got = hourly_stream(spark, src, out, ck, max_files=1).collect()
+    assert len(got) == 80 and {r["requests"] for r in got} == {1}
+    still_open = spark.read.parquet(os.path.join(out, "open")).where("batch_id = 1")
+    assert still_open.count() == 25
+    assert hourly_counts(spark, out, closed_only=True).count() == 55
+
+
+def test_vector_stream_restart(spark, sf001, scratch_dir):
+    docs = read_table(spark, sf001, "news_docs")
+    _, model_path, _ = embeddings.word2vec_model(spark, sf001)
+    src, out, ck = (os.path.join(scratch_dir, part) for part in ("src", "out", "ck"))
+    os.makedirs(src)
+    for name, half in (("a", docs.where("doc_id % 2 = 0")), ("b", docs.where("doc_id % 2 = 1 OR doc_id % 5 = 0"))):
+        _land(half, src, name)
+        table = doc_vector_stream(spark, src, model_path, read_table(spark, sf001, "lexicon"),
+                                  read_table(spark, sf001, "stop_words"), out, ck, max_files=1)
+    want = {r["doc_id"]: r["doc_vector"] for r in embeddings.word2vec_doc_vectors(spark, sf001).collect()}
+    got = table.collect()
+    assert len(got) == len(want)
+    assert all(r["doc_vector"] == pytest.approx(want[r["doc_id"]], rel=1e-9) for r in got)
