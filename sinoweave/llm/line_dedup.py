@@ -28,6 +28,7 @@ LINES_PER_DOC = 32          # expected, to choose the filter's size
 BITS_PER_LINE = 16
 MAX_FILTER_BITS = 1 << 31   # 256 MB, the most that is sent to every task
 FLUSH_LINES = 1 << 20
+SALTS = 16                  # join partitions over which one line's documents are spread
 
 
 def line_key(line: Column) -> Column:
@@ -110,9 +111,12 @@ def shared_lines(spark: SparkSession, docs: DataFrame, min_docs: int = 10, min_l
         return pd.Series(hit.all(0))
 
     suspects = materialize(lines.where(suspected(F.xxhash64("key"))), spark, "suspected-lines")
-    repeated = suspects.groupBy("key").agg(F.count("*").alias("docs"), F.min("doc_id").alias("first_doc"))
-    return suspects.join(repeated.where(F.col("docs") >= min_docs).drop("docs"), "key") \
-        .select("doc_id", "key", "first_doc")
+    counts = suspects.groupBy("key").agg(F.count("*").alias("docs"), F.min("doc_id").alias("first_doc"))
+    repeated = materialize(counts.where(F.col("docs") >= min_docs).drop("docs"), spark, "repeated-lines")
+    # Each repeated line stands once for every salt, so the documents of a very common one meet in many tasks.
+    salted = suspects.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int"))
+    every_salt = repeated.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return salted.join(every_salt, ["key", "salt"]).select("doc_id", "key", "first_doc")
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, min_docs: int = 10, min_length: int = 1,
