@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,7 +29,7 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 KINDS = ("assign", "access", "hex", "guess")
 
 CONTEXT = re.compile(r"""\b(?:pwd|pass|passphrase|passcode|credentials?|password|passwd|secret|token|login)["']?"""
-                     r"""(?:\x20*[:=]\x20*|\x20is\x20)["'`]?([^\s"'`<>,;]{6,256})""", re.IGNORECASE | re.ASCII)
+                     r"""(?:\x20*[:=]\x20*|\x20is\x20)["'`]?([^\s"'`<>,;]{6,})""", re.IGNORECASE | re.ASCII)
 CONTEXT_WORDS = ("pwd", "pass", "credential", "secret", "token", "login")
 MIN_LOG_GUESSES = 10.0
 
@@ -43,6 +45,7 @@ flower chocolate cookie coffee pepper ginger tiger eagle falcon soccer hockey hu
 """.split()
 RANKS = {word: i + 1 for i, word in enumerate(COMMON_WORDS)}
 LONGEST_WORD = max(map(len, COMMON_WORDS))
+LONGEST_REPEAT = 8        # characters of the unit that a repeat repeats
 PLAIN = str.maketrans("@4310$5!7", "aaeiossit")
 WALKS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "qazwsxedcrfvtgbyhnujmikolp",
          "abcdefghijklmnopqrstuvwxyz")
@@ -57,37 +60,40 @@ def _alphabet(text: str) -> int:
     return max(2, sum(size for test, size in kinds if any(map(test, text))))
 
 
-@lru_cache(maxsize=10_000)
+def _run_lengths(flags: list[bool]) -> list[int]:
+    """For each place, how many flags from there on are set without a gap."""
+    return list(accumulate(reversed(flags), lambda run, flag: run + 1 if flag else 0, initial=0))[::-1]
+
+
+@lru_cache(maxsize=1_000)
 def log_guesses(value: str) -> float:
     """Decimal logarithm of the guesses needed for the cheapest way to cut the value into parts.
 
-    The number of parts k adds log10(k!), for the orders in which a guesser may join them.
+    The number of parts k adds log10(k!), for the orders in which a guesser may join them. Time and memory
+    grow with the value's length.
     """
     n, lower = len(value), value.lower()
     plain, single = lower.translate(PLAIN), math.log10(_alphabet(value))
-    walk = [0] * (n + 1)
-    for i in range(n - 2, -1, -1):
-        walk[i] = walk[i + 1] + 1 if lower[i:i + 2] in STEPS else 0
-    parts: list[list[tuple[int, float]]] = [[] for _ in range(n)]
+    walk = _run_lengths([lower[i:i + 2] in STEPS for i in range(n)])
+    same = {width: _run_lengths([a == b for a, b in zip(value, value[width:])])
+            for width in range(1, min(LONGEST_REPEAT, n // 2) + 1)}
+    best = {0: (0.0, 0, False)}
     for i in range(n):
+        parts = []
         for j in range(i + 3, min(n, i + LONGEST_WORD) + 1):
             rank = RANKS.get(lower[i:j]) or 4 * RANKS.get(plain[i:j], 0)
             if rank:
-                parts[i].append((j, math.log10(rank * (1 if value[i:j].islower() else 4) + 1)))
+                parts.append((j, math.log10(rank * (1 if value[i:j].islower() else 4) + 1)))
         if date := DATE.match(value, i):
-            parts[i].append((date.end(), 2.0 if date.end() - i == 4 else 4.6))
+            parts.append((date.end(), 2.0 if date.end() - i == 4 else 4.6))
         if walk[i] >= 2:
-            parts[i].append((i + walk[i] + 1, math.log10(50 * (walk[i] + 1))))
-        for width in range(1, min(8, (n - i) // 2) + 1):
-            end = i + width
-            while value.startswith(value[i:i + width], end):
-                end += width
-            if end - i >= max(3, 2 * width):
-                parts[i].append((end, width * single + math.log10((end - i) / width)))
-    best = {0: (0.0, 0, False)}
-    for i in range(n):
-        spent, count, brute = best[i]
-        following = [(i + 1, single, True)] + [(j, cost, False) for j, cost in parts[i]]
+            parts.append((i + walk[i] + 1, math.log10(50 * (walk[i] + 1))))
+        for width, equal in same.items():
+            times = 1 + equal[i] // width if i < len(equal) else 1
+            if times > 1 and times * width >= 3:
+                parts.append((i + times * width, width * single + math.log10(times)))
+        spent, count, brute = best.pop(i)
+        following = [(i + 1, single, True)] + [(j, cost, False) for j, cost in parts]
         for j, cost, open_span in following:
             k = count + (not (open_span and brute))
             total = spent + cost + (math.log10(k) if k > count else 0.0)
@@ -111,10 +117,10 @@ def find_secrets(text: str | None, min_log_guesses: float = MIN_LOG_GUESSES) ->
     if any(w in lower for w in ASSIGN_WORDS):
         found += [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 8]
     if any(w in lower for w in CONTEXT_WORDS):
-        covered = list(found)
+        starts = sorted(a for a, _, _ in found)
+        reach = [0, *accumulate((b for _, _, b in sorted(found)), max)]  # end of all matches up to each start
         found += [(m.start(1), 3, m.end(1)) for m in CONTEXT.finditer(text)
-                  if not any(a < m.end(1) and m.start(1) < b for a, _, b in covered)
-                  and log_guesses(m[1]) >= min_log_guesses]
+                  if reach[bisect_left(starts, m.end(1))] <= m.start(1) and log_guesses(m[1]) >= min_log_guesses]
     return sorted(found)
 
 

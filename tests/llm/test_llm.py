@@ -144,6 +144,8 @@ def test_secrets(spark, odd_docs, no_docs):
     assert kinds == ["assign", "guess", "access", "hex"]
     costs = [secret_scan.log_guesses(x) for x in ("password", "qwertyuiop", "aaaaaaaaaa", "20240131", "Zq7#vL0!xPw2")]
     assert max(costs[:4]) < 6 < 15 < costs[4]
+    long = "".join(random.Random(4).choices("abcdefghijkmnpqrstuvwxyz!%&", k=40_000))
+    assert secret_scan.find_secrets(f"pwd: {long} pwd: {'xy' * 20_000}") == [(5, 3, 40_005)]
     assert {len(r["secrets"]) for r in secret_scan.scan_secrets(odd_docs).collect()} == {0}
     assert secret_scan.scan_secrets(no_docs).count() == 0
 
