@@ -1,12 +1,10 @@
-"""Bloom filters stored as tables of 64-bit words.
+"""Bloom filters stored as tables of fixed-size blocks.
 
-A filter for one category is the rows ``category, word_index, bits`` whose
-bits OR together the positions of its terms. Position i is an xxhash64 value of the
-term and i, modulo the number of bits: independent hashes, so the false-positive rate is
-the one the sizing promises. Building is a hash aggregate with ``bit_or`` (partial aggregation
-on the map side); testing a key explodes its k positions and equi-joins them
-with the words they fall in. Both run for any number of categories at once,
-and no filter is ever gathered into one row or one task.
+The m bits of a category's filter are cut into blocks of 32,768. One hash of a term picks its
+block, larger blocks being likelier, and k further independent hashes pick bits inside it. The false-positive
+rate therefore stays close to the one the sizing promises, and testing a key needs a single row of the
+table for each category instead of k. Building shuffles each distinct term once, to the task that
+owns its block. Both run for any number of categories at once, and no filter is ever gathered into one row.
 
 Sizing follows the usual formulas: ``m = floor(-n ln p / (ln 2)^2)`` bits and
 ``k = max(1, round(m / n * ln 2))`` hashes for capacity n and rate p.
@@ -19,6 +17,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+BLOCK_BITS = 32_768     # size of the bitmaps that Spark's bitmap functions make
+
 
 def filter_bits(capacity: int, fpp: float) -> int:
     return int(math.floor(-capacity * math.log(fpp) / (math.log(2) ** 2)))
@@ -38,31 +38,36 @@ def hashes_col(capacity: Column, bits: Column) -> Column:
     return F.greatest(F.lit(1), F.floor(bits / capacity * F.lit(math.log(2)) + 0.5)).cast("int")
 
 
-def _mask(position: str) -> Column:
-    """The 64-bit word with only the bit of a position set."""
-    return F.expr(f"shiftleft(1L, cast({position} % 64 AS INT))")
+def block_of(term: Column, bits: Column) -> Column:
+    """Number of the block that holds term in a filter of m bits."""
+    return F.floor(F.pmod(F.xxhash64(term), bits) / BLOCK_BITS).cast("long")
+
+
+def positions(term: Column, block: Column, bits: Column, hashes: Column) -> Column:
+    """array<long> of the k bit positions of term inside its block; the last block may be shorter."""
+    size = F.least(F.lit(BLOCK_BITS).cast("long"), bits - block * BLOCK_BITS)
+    return F.transform(F.sequence(F.lit(1), hashes), lambda i: F.pmod(F.xxhash64(term, i), size))
 
 
-def positions(term: Column, bits: Column, hashes: Column) -> Column:
-    """array<long> of the k bit positions of term in a filter of m bits."""
-    return F.transform(F.sequence(F.lit(0), hashes - 1),
-                       lambda i: F.pmod(F.xxhash64(term, i), bits))
+def _is_set(bitmap: Column, position: Column) -> Column:
+    byte = F.substring(bitmap, F.floor(position / 8).cast("int") + 1, F.lit(1))
+    return F.getbit(F.conv(F.hex(byte), 16, 10).cast("long"), (position % 8).cast("int")) == 1
 
 
 def build(terms: DataFrame, plan: DataFrame) -> DataFrame:
-    """``category, word_index, bits`` of every filter.
+    """``category, block, bitmap`` of every filter; blocks without a term have no row.
 
     terms holds ``category, term``; plan holds ``category, bits, hashes``
     for each filter. Terms are de-duplicated first, so a very frequent term
     adds one row per category rather than one per entry.
     """
-    distinct_terms = terms.select("category", "term").distinct()
-    with_plan = distinct_terms.join(F.broadcast(plan.select("category", "bits", "hashes")),
-                                    "category")
-    pos = with_plan.select(
-        "category", F.explode(positions(F.col("term"), F.col("bits"), F.col("hashes"))).alias("p"))
-    return pos.groupBy("category", (F.col("p") / 64).cast("long").alias("word_index")).agg(
-        F.bit_or(_mask("p")).alias("bits"))
+    planned = terms.select("category", "term").distinct() \
+        .join(F.broadcast(plan.select("category", "bits", "hashes")), "category")
+    # Dealt by block beforehand, since partial bitmaps would be larger than the terms behind them.
+    placed = planned.withColumn("block", block_of(F.col("term"), F.col("bits"))).repartition("category", "block")
+    bits = placed.select("category", "block", F.explode(
+        positions(F.col("term"), F.col("block"), F.col("bits"), F.col("hashes"))).alias("position"))
+    return bits.groupBy("category", "block").agg(F.bitmap_construct_agg("position").alias("bitmap"))
 
 
 def merge(*filters: DataFrame) -> DataFrame:
@@ -70,13 +75,13 @@ def merge(*filters: DataFrame) -> DataFrame:
     union = filters[0]
     for f in filters[1:]:
         union = union.unionByName(f)
-    return union.groupBy("category", "word_index").agg(F.bit_or("bits").alias("bits"))
+    return union.groupBy("category", "block").agg(F.bitmap_or_agg("bitmap").alias("bitmap"))
 
 
 def fill(filters: DataFrame, plan: DataFrame) -> DataFrame:
     """``category, set_bits, fill``: share of set bits of each filter."""
     set_bits = filters.groupBy("category").agg(
-        F.sum(F.bit_count("bits")).cast("long").alias("set_bits"))
+        F.sum(F.bitmap_count("bitmap")).cast("long").alias("set_bits"))
     return set_bits.join(plan.select("category", "bits"), "category").select(
         "category", "set_bits", (F.col("set_bits") / F.col("bits")).alias("fill"))
 
@@ -86,25 +91,16 @@ def contains(keys: DataFrame, key_col: str, filters: DataFrame, plan_rows: list)
 
     plan_rows is the collected filter plan (``category, bits, hashes``), one
     entry per category: it is small by construction (bounded by the number of
-    declared categories) and is inlined as a literal, so every key expands to
-    its positions in each filter without a join. The positions are then
-    matched with the stored words by an equi-join on (category, word_index);
-    a key is present when all of its bits are set.
+    declared categories) and is inlined as a literal. Every key becomes one row per filter, which is
+    joined with the block it would lie in; it is present when all of its bits are set there.
     """
     if not plan_rows:
         return keys.select(key_col).limit(0).withColumn("category", F.lit(None).cast("string"))
     plan_lit = F.array(*[
-        F.struct(F.lit(r["category"]).alias("category"), F.lit(int(r["bits"])).alias("bits"),
+        F.struct(F.lit(r["category"]).alias("category"), F.lit(int(r["bits"])).cast("long").alias("bits"),
                  F.lit(int(r["hashes"])).alias("hashes")) for r in plan_rows])
-    per_filter = keys.select(key_col, F.explode(plan_lit).alias("f"))
-    pos = per_filter.select(
-        key_col, F.col("f.category").alias("category"),
-        F.explode(positions(F.col(key_col), F.col("f.bits"), F.col("f.hashes"))).alias("p"))
-    probes = pos.select(key_col, "category",
-                        (F.col("p") / 64).cast("long").alias("word_index"),
-                        _mask("p").alias("mask"))
-    matched = probes.join(filters.withColumnRenamed("bits", "word"),
-                          ["category", "word_index"], "left")
-    is_set = F.coalesce((F.col("word").bitwiseAND(F.col("mask"))) != 0, F.lit(False))
-    return matched.groupBy(key_col, "category").agg(F.bool_and(is_set).alias("hit")) \
-        .where("hit").select(key_col, "category")
+    probes = keys.select(key_col, F.inline(plan_lit)) \
+        .withColumn("block", block_of(F.col(key_col), F.col("bits")))
+    where = positions(F.col(key_col), F.col("block"), F.col("bits"), F.col("hashes"))
+    return probes.join(filters, ["category", "block"]) \
+        .where(F.forall(where, lambda p: _is_set(F.col("bitmap"), p))).select(key_col, "category")

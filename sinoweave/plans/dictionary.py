@@ -6,10 +6,10 @@ smaller one keeps its exact term list. Everything is a table:
 * the plan: ``category, declared, tier, capacity, bits, hashes``;
 * the exact tier: ``category, term, occurrences`` (sorted by category, term
   when saved, which is each category's sorted term list);
-* the Bloom tier: ``category, word_index, bits`` (see operators.bloom).
+* the Bloom tier: ``category, block, bitmap`` (see operators.bloom).
 
 Lookups lower-case the key and test both tiers for every category at once: an
-equi-join against the exact terms and a probe of the Bloom words. A saved
+equi-join against the exact terms and a probe of the Bloom blocks. A saved
 dictionary is a folder with one Parquet table per part.
 """
 
@@ -103,7 +103,7 @@ def bloom_plan(plan: DataFrame) -> DataFrame:
 
 
 def bloom_tier(terms: DataFrame, plan: DataFrame) -> DataFrame:
-    """``category, word_index, bits`` of every Bloom-tier category."""
+    """``category, block, bitmap`` of every Bloom-tier category."""
     return bloom.build(terms.where(F.col("tier") == "bloom"), bloom_plan(plan))
 
 
@@ -200,12 +200,12 @@ def dict_build_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dict_build_bloom(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bloom tier: the set words of each large category's filter, with its size."""
+    """Bloom tier: the blocks of each large category's filter, with its size."""
     terms, plan = _terms(spark, data_dir)
     filters = bloom_tier(terms, plan)
     sizes = bloom_plan(plan).withColumnRenamed("bits", "filter_bits")
     return filters.join(F.broadcast(sizes), "category").select(
-        "category", "capacity", "filter_bits", "hashes", "word_index", "bits")
+        "category", "capacity", "filter_bits", "hashes", "block", "bitmap")
 
 
 def dict_bloom_fpp(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -310,7 +310,7 @@ def dict_refresh_upsert(spark: SparkSession, data_dir: str,
     Lines with entry_id <= cutoff (default: the lower median id) form the
     first build. The update reads the saved tiers, builds the new lines'
     contribution with the same plan, and writes merged tiers: occurrences add
-    up and Bloom words OR together, which equals a full rebuild.
+    up and Bloom blocks OR together, which equals a full rebuild.
     """
     entries = _entries(spark, data_dir)
     sizes = _sizes(spark, data_dir)
