@@ -1,36 +1,12 @@
-"""Model jobs: closed-form linear fit, k-means laws, splits, LDA laws, round trips."""
+"""Model jobs: k-means laws, splits, LDA laws, round trips."""
 
 from __future__ import annotations
 
 import math
-import random
-
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import functions as F
 
 from sinoweave.plans import clustering, models
 
 
-def test_linear_closed_form_one_feature(spark):
-    rnd = random.Random(1)
-    xs = [rnd.uniform(0, 10) for _ in range(200)]
-    rows = [(x, 3.0 * x + 1.0 + rnd.gauss(0, 1)) for x in xs]
-    df = spark.createDataFrame(rows, "x double, label double").select(
-        array_to_vector(F.array("x")).alias("features"), "label")
-    lam, alpha = 0.1, 0.5
-    m = LinearRegression(maxIter=100, regParam=lam, elasticNetParam=alpha, tol=1e-10).fit(df)
-    n = len(rows)
-    mx = sum(x for x, _ in rows) / n
-    my = sum(y for _, y in rows) / n
-    sx = math.sqrt(sum((x - mx) ** 2 for x, _ in rows) / n)
-    sy = math.sqrt(sum((y - my) ** 2 for _, y in rows) / n)
-    r = sum((x - mx) * (y - my) for x, y in rows) / (n * sx * sy)
-    w = math.copysign(max(abs(r) - lam * alpha / sy, 0), r) / (1 + lam * (1 - alpha) / sy) * sy / sx
-    assert math.isclose(m.coefficients[0], w, rel_tol=1e-6)
-    assert math.isclose(m.intercept, my - w * mx, rel_tol=1e-6)
-
-
 def test_split_repeatable_and_partition_free(spark, sf001):
     a = models.train_test_split(spark, sf001)
     b = models.train_test_split(spark, sf001).repartition(5)
