@@ -39,10 +39,20 @@ def top_of_block(queries: pd.DataFrame, targets: pd.DataFrame, n: int) -> pd.Dat
     return pd.DataFrame(found, columns=["query", "target", "similarity"])
 
 
-def nearest_cells(vectors: pd.Series, centres: np.ndarray, n: int) -> pd.Series:
-    """Numbers of the n centres nearest to each vector, the nearest first."""
+def cells_by_distance(vectors: pd.Series, centres: np.ndarray) -> np.ndarray:
+    """Numbers of all centres, one row per vector, the nearest first."""
     distances = (centres ** 2).sum(1) - 2 * _matrix(vectors) @ centres.T
-    return pd.Series(list(np.argsort(distances, axis=1, kind="stable")[:, :n].astype(np.int32)))
+    return np.argsort(distances, axis=1, kind="stable").astype(np.int32)
+
+
+def nearest_cells(vectors: pd.Series, centres: np.ndarray, n: int, sizes: np.ndarray, rows: int) -> pd.Series:
+    """Numbers of the n cells nearest to each vector, and of more where these hold fewer than ``rows`` rows."""
+    found = []
+    for start in range(0, len(vectors), ROWS_AT_ONCE):
+        order = cells_by_distance(vectors.iloc[start:start + ROWS_AT_ONCE], centres)
+        short = (np.cumsum(sizes[order], axis=1) < rows).sum(1)
+        found += [cells[:max(n, few + 1)] for cells, few in zip(order, short)]
+    return pd.Series(found, dtype=object)
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -118,6 +118,24 @@ def test_nearest_is_exact_in_one_cell(spark, scratch_dir, block_rows):
     assert got == {i: list(np.argsort(-sims[i])[:4]) for i in range(60)}
 
 
+def test_nearest_finds_true_neighbours_in_many_cells(spark, scratch_dir):
+    rows = [(i, [float(x) for x in v]) for i, v in enumerate(np.random.default_rng(5).normal(size=(3000, 12)))]
+    path = os.path.join(scratch_dir, "vectors")
+    spark.createDataFrame(rows, "target bigint, vector array<double>") \
+        .withColumn("vector", unit(F.col("vector"))).write.parquet(path)
+    table = spark.read.parquet(path)
+    got = {}
+    for r in nearest(table.withColumnRenamed("target", "query"), table, 10, cell_rows=20).collect():
+        got.setdefault(r["query"], set()).add(r["target"])
+    m = np.array([v for _, v in rows])
+    m /= np.linalg.norm(m, axis=1, keepdims=True)
+    sims = m @ m.T
+    np.fill_diagonal(sims, -2)
+    true = np.argsort(-sims)[:, :10]
+    assert len(got) == 3000 and {len(found) for found in got.values()} == {10}
+    assert np.mean([len(got[i] & set(near)) / 10 for i, near in enumerate(true.tolist())]) >= 0.9
+
+
 @pytest.mark.parametrize("cell_rows", [100_000, 80])
 def test_related_documents_find_the_true_neighbours(spark, sf001, cell_rows):
     vectors = {r["doc_id"]: np.array(r["doc_vector"]) for r in embeddings.word2vec_doc_vectors(spark, sf001).collect()}
