@@ -4,6 +4,8 @@ Three patterns mark assigned secrets, access keys and long hexadecimal strings.
 credential contexts (``pwd: ...``, ``passphrase is ...``) are judged by what a guesser would need: dynamic
 programming cuts the value into words, dates, repeats, keyboard walks and brute-force spans so that the
 product of the guesses for the parts is smallest. Values above a limit are secrets; ``pwd: monday`` is not.
+Words are priced by their rank among those of the scanned texts, so that prose such as ``the password is
+encrypted`` stays clean in any language.
 """
 
 from __future__ import annotations
@@ -11,12 +13,14 @@ from __future__ import annotations
 import math
 import re
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .batches import text_slices, with_columns
@@ -43,8 +47,11 @@ you for this that with from have love home test user guest root pass word change
 required invalid missing reset forgot correct horse battery staple orange purple yellow silver golden
 flower chocolate cookie coffee pepper ginger tiger eagle falcon soccer hockey hunter ranger
 """.split()
-RANKS = {word: i + 1 for i, word in enumerate(COMMON_WORDS)}
-LONGEST_WORD = max(map(len, COMMON_WORDS))
+WORD = re.compile(r"\b[^\W\d_]{3,32}\b")
+VOCABULARY_WORDS = 100_000   # most frequent words of the texts that are kept, about 10 MB in each Python worker
+MIN_WORD_DOCS = 3            # texts that must use a word
+COUNTED_WORDS = 200_000      # distinct words that a task counts before it hands them on
+JOINTS = "-_./:!?)"          # marks that join words or end a sentence
 LONGEST_REPEAT = 8        # characters of the unit that a repeat repeats
 PLAIN = str.maketrans("@4310$5!7", "aaeiossit")
 WALKS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "qazwsxedcrfvtgbyhnujmikolp",
@@ -65,14 +72,25 @@ def _run_lengths(flags: list[bool]) -> list[int]:
     return list(accumulate(reversed(flags), lambda run, flag: run + 1 if flag else 0, initial=0))[::-1]
 
 
+class Vocabulary:
+    """Ranks of words: those that guessers try first, then the given ones, the most frequent ahead."""
+
+    def __init__(self, words: list[str]):
+        self.ranks = {word: i + 1 for i, word in enumerate(dict.fromkeys([*COMMON_WORDS, *words]))}
+        self.longest = max(map(len, self.ranks))
+
+
+COMMON = Vocabulary([])
+
+
 @lru_cache(maxsize=1_000)
-def log_guesses(value: str) -> float:
+def log_guesses(value: str, vocabulary: Vocabulary = COMMON) -> float:
     """Decimal logarithm of the guesses needed for the cheapest way to cut the value into parts.
 
-    The number of parts k adds log10(k!), for the orders in which a guesser may join them. Time and memory
-    grow with the value's length.
+    The number of parts k adds log10(k!), for the orders in which a guesser may join them. A mark
+    after a word is one of a few and no part of its own. Time and memory grow with the value's length.
     """
-    n, lower = len(value), value.lower()
+    n, lower, ranks = len(value), value.lower(), vocabulary.ranks
     plain, single = lower.translate(PLAIN), math.log10(_alphabet(value))
     walk = _run_lengths([lower[i:i + 2] in STEPS for i in range(n)])
     same = {width: _run_lengths([a == b for a, b in zip(value, value[width:])])
@@ -80,8 +98,8 @@ def log_guesses(value: str) -> float:
     best = {0: (0.0, 0, False)}
     for i in range(n):
         parts = []
-        for j in range(i + 3, min(n, i + LONGEST_WORD) + 1):
-            rank = RANKS.get(lower[i:j]) or 4 * RANKS.get(plain[i:j], 0)
+        for j in range(i + 3, min(n, i + vocabulary.longest) + 1):
+            rank = ranks.get(lower[i:j]) or 4 * ranks.get(plain[i:j], 0)
             if rank:
                 parts.append((j, math.log10(rank * (1 if value[i:j].islower() else 4) + 1)))
         if date := DATE.match(value, i):
@@ -93,16 +111,48 @@ def log_guesses(value: str) -> float:
             if times > 1 and times * width >= 3:
                 parts.append((i + times * width, width * single + math.log10(times)))
         spent, count, brute = best.pop(i)
-        following = [(i + 1, single, True)] + [(j, cost, False) for j, cost in parts]
-        for j, cost, open_span in following:
-            k = count + (not (open_span and brute))
+        following = [(i + 1, single, True, not brute)] + [(j, cost, False, True) for j, cost in parts]
+        if count and not brute and value[i] in JOINTS:
+            following.append((i + 1, math.log10(len(JOINTS)), False, False))
+        for j, cost, open_span, new in following:
+            k = count + new
             total = spent + cost + (math.log10(k) if k > count else 0.0)
             if j not in best or total < best[j][0]:
                 best[j] = (total, k, open_span)
     return best[n][0]
 
 
-def find_secrets(text: str | None, min_log_guesses: float = MIN_LOG_GUESSES) -> list[tuple[int, int, int]]:
+def frequent_words(docs: DataFrame, text: str = "text") -> Vocabulary:
+    """The VOCABULARY_WORDS words that most texts use, of those in at least MIN_WORD_DOCS texts.
+
+    Values in credential contexts don't count, or a password that many texts repeat would pass for a word.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def counted() -> pa.RecordBatch:
+            return pa.RecordBatch.from_pydict({"word": pa.array(counts.keys(), pa.string()),
+                                               "n": pa.array(counts.values(), pa.int64())})
+
+        counts: Counter[str] = Counter()
+        for batch in batches:
+            for rows in text_slices(batch, "text"):
+                for t in rows["text"].to_pylist():
+                    lower = (t or "").lower()
+                    if any(w in lower for w in CONTEXT_WORDS):
+                        lower = CONTEXT.sub(" ", lower)
+                    counts.update(set(WORD.findall(lower)))
+                    if len(counts) > COUNTED_WORDS:
+                        yield counted()
+                        counts.clear()
+        yield counted()
+
+    words = docs.select(F.col(text).alias("text")).mapInArrow(run, "word string, n bigint") \
+        .groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= MIN_WORD_DOCS) \
+        .orderBy(F.col("n").desc(), "word").limit(VOCABULARY_WORDS).select("word")
+    return Vocabulary(words.toPandas()["word"].tolist())
+
+
+def find_secrets(text: str | None, min_log_guesses: float = MIN_LOG_GUESSES,
+                 vocabulary: Vocabulary = COMMON) -> list[tuple[int, int, int]]:
     """Sorted ``(start, kind number, end)`` of all secrets, in code points, end exclusive.
 
     Matches of one kind don't overlap. A costly value is added only where no pattern match
@@ -120,7 +170,8 @@ def find_secrets(text: str | None, min_log_guesses: float = MIN_LOG_GUESSES) ->
         starts = sorted(a for a, _, _ in found)
         reach = [0, *accumulate((b for _, _, b in sorted(found)), max)]  # end of all matches up to each start
         found += [(m.start(1), 3, m.end(1)) for m in CONTEXT.finditer(text)
-                  if reach[bisect_left(starts, m.end(1))] <= m.start(1) and log_guesses(m[1]) >= min_log_guesses]
+                  if reach[bisect_left(starts, m.end(1))] <= m.start(1)
+                  and log_guesses(m[1], vocabulary) >= min_log_guesses]
     return sorted(found)
 
 
@@ -128,8 +179,8 @@ def scan_secrets(docs: DataFrame, text: str = "text",
                  min_log_guesses: float = MIN_LOG_GUESSES) -> DataFrame:
     """Add ``secrets array<struct<kind string, start int, end int>>`` to every row.
 
-    Kinds are assign, access, hex and guess (a costly value in a credential context). Texts are read whole;
-    a column of that name is replaced.
+    Kinds are assign, access, hex and guess (a costly value in a credential context). Texts are read whole,
+    and twice: first for the words they use. A column of that name is replaced.
     """
     spans = T.ArrayType(T.StructType([T.StructField("kind", T.StringType()),
                                       T.StructField("start", T.IntegerType()),
@@ -137,12 +188,13 @@ def scan_secrets(docs: DataFrame, text: str = "text",
     schema = T.StructType([*(f for f in docs.schema.fields if f.name != "secrets"),
                            T.StructField("secrets", spans)])
     arrow = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
+    shared = docs.sparkSession.sparkContext.broadcast(frequent_words(docs, text))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in text_slices(batch, text):
                 found = [[{"kind": KINDS[k], "start": a, "end": b}
-                          for a, k, b in find_secrets(t, min_log_guesses)] for t in rows[text].to_pylist()]
+                          for a, k, b in find_secrets(t, min_log_guesses, shared.value)] for t in rows[text].to_pylist()]
                 yield with_columns(rows, secrets=pa.array(found, arrow))
 
     return docs.mapInArrow(run, schema)

@@ -150,6 +150,18 @@ def test_secrets(spark, odd_docs, no_docs):
     assert secret_scan.scan_secrets(no_docs).count() == 0
 
 
+def test_prose_after_credential_words_is_no_secret(spark):
+    # Made up for the test, the passwords too.
+    prose = ["Every archive is encrypted before transport.", "This feature is available everywhere.",
+             "Names are case sensitive, and independent of the browser.", "Die Daten sind verschlüsselt."] * 3
+    clean = ["the password is encrypted.", "login is available", "The token is case-sensitive!",
+             "login is browser-independent.", "password: verschlüsselt"]
+    leaks = ["the password is qzvkxwjpbtfm"] * 5 + ["pwd: Zq7#vL0!xPw2"]
+    docs = spark.createDataFrame([(t,) for t in prose + clean + leaks], "text string")
+    found = {r["text"]: [s["kind"] for s in r["secrets"]] for r in secret_scan.scan_secrets(docs).collect()}
+    assert {t for t, kinds in found.items() if "guess" in kinds} == set(leaks)
+
+
 def test_language_of_held_out_documents(spark, data_root, odd_docs, no_docs):
     folder = os.path.join(data_root, "sf0.01")
     truth = {r["doc_id"]: r["lang"] for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
