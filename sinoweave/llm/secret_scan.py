@@ -32,9 +32,11 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 KINDS = ("assign", "access", "hex", "guess")
 
-CONTEXT = re.compile(r"""\b(?:pwd|pass|passphrase|passcode|credentials?|password|passwd|secret|token|login)["']?"""
+# A longer name may end in the context word, as in DB_PASSWORD.
+CONTEXT = re.compile(r"""(?<![A-Za-z0-9])(?:pwd|pass|passphrase|passcode|credentials?|password|passwd|secret|token|"""
+                     r"""login|api[_-]?key)["']?"""
                      r"""(?:\x20*[:=]\x20*|\x20is\x20)["'`]?([^\s"'`<>,;]{6,})""", re.IGNORECASE | re.ASCII)
-CONTEXT_WORDS = ("pwd", "pass", "credential", "secret", "token", "login")
+CONTEXT_WORDS = ("pwd", "pass", "credential", "secret", "token", "login", "apikey", "api_key", "api-key")
 MIN_LOG_GUESSES = 10.0
 
 # Words that guessers try first, the likeliest ahead.

@@ -150,6 +150,12 @@ def test_secrets(spark, odd_docs, no_docs):
     assert secret_scan.scan_secrets(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("name", ["DB_PASSWORD=", "MYSQL_PWD=", "my-app.secret: ", "api_key=", "APIKEY: ", "x-api-key: "])
+def test_secrets_behind_longer_names(name):
+    made_up = "Zq7#vL0!xPw2"  # for the test
+    assert secret_scan.find_secrets(f"set {name}{made_up} now") == [(4 + len(name), 3, 16 + len(name))]
+
+
 def test_prose_after_credential_words_is_no_secret(spark):
     # Made up for the test, the passwords too.
     prose = ["Every archive is encrypted before transport.", "This feature is available everywhere.",
