@@ -53,7 +53,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that contain no benchmark item; rows without doc_id stay."""
     items = question_and_answer(read_table(spark, data_dir, "benchmark"))
-    leaks = find_leaks(spark, docs, items).select("doc_id").distinct()
+    leaks = find_leaks(spark, docs, items, one_text=True).select("doc_id").distinct()
     return docs.join(materialize(leaks, spark, "leaks"), "doc_id", "left_anti").select(*docs.columns)
 
 

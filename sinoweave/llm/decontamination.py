@@ -46,13 +46,18 @@ def _runs(words: list[str]) -> set[tuple[str, ...]]:
 
 
 class BenchmarkIndex:
-    """Inverted index of benchmark items ``(item_id, question, answer)``, searched with one threshold."""
+    """Inverted index of benchmark items ``(item_id, question, answer)``, searched with one threshold.
 
-    def __init__(self, items: list[tuple[object, str | None, str | None]], min_score: float = MIN_SCORE):
+    With ``one_text``, question and answer are two pieces of one text, whose runs are kept as well.
+    """
+
+    def __init__(self, items: list[tuple[object, str | None, str | None]], min_score: float = MIN_SCORE,
+                 one_text: bool = False):
         self.min_score = min_score
         split = [(i, item_words(q), item_words(a)) for i, q, a in items]
         self.items = sorted((x for x in split if x[1] or x[2]), key=lambda x: len(x[1]) + len(x[2]))
         self.parts = [(_runs(q), _runs(a)) for _, q, a in self.items]
+        self.wholes = [_runs(q + a) if one_text else set() for _, q, a in self.items]
         texts = [q + a for _, q, a in self.items]
         self.longest = max(map(len, texts), default=0)
         found = Counter(w for t in texts for w in set(t))
@@ -146,24 +151,28 @@ def _search(index: BenchmarkIndex, texts: pa.Array, min_overlap: float):
     for row, items in sorted(hits.items()):
         runs = item_words(texts[row].as_py())
         own = {n: {tuple(runs[i:i + n]) for i in range(len(runs) - n + 1)} for n in {
-            len(run) for item in items for part in index.parts[item] for run in part}}
+            len(run) for item in items for part in (*index.parts[item], index.wholes[item]) for run in part}}
         for item in sorted(items):
             shared = [sum(run in own[len(run)] for run in part) / len(part) if part else None
                       for part in index.parts[item]]
-            if all(x is None or x >= min_overlap for x in shared):
+            whole = index.wholes[item]
+            if all(x is None or x >= min_overlap for x in shared) or (
+                    whole and sum(run in own[len(run)] for run in whole) / len(whole) >= min_overlap):
                 yield row, item, shared
 
 
 def find_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
                text: str = "text", min_score: float = MIN_SCORE, min_overlap: float = MIN_OVERLAP,
-               index_bytes: int = INDEX_BYTES) -> DataFrame:
+               index_bytes: int = INDEX_BYTES, one_text: bool = False) -> DataFrame:
     """``doc_id, item_id, question_overlap, answer_overlap`` for every item found in a text.
 
     ``benchmark`` has ``item_id, question, answer``. An item counts as found if some passage scores at least
     ``min_score`` of the item's own score, and the text holds at least ``min_overlap`` of the runs of
     five words of the question and of those of the answer. A part that is null or has no words isn't
     asked for (its overlap is null); an item with neither is never found. Null and empty texts hold
-    nothing. Repeated rows of either table give repeated results. The benchmark is indexed in portions of about ``index_bytes``, one
+    nothing. ``one_text`` says that question and answer were cut from one text: an item then also counts as found if
+    the text holds ``min_overlap`` of the runs of both together, as a short answer is a single run that
+    one changed word breaks. Repeated rows of either table give repeated results. The benchmark is indexed in portions of about ``index_bytes``, one
     pass over the texts for each, so that an index always fits a task.
     """
     items = benchmark.select("item_id", "question", "answer")
@@ -178,7 +187,7 @@ def find_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, doc_i
     out = None
     for portion in range(portions):
         rows = items.where(F.pmod(F.xxhash64("question", "answer"), F.lit(portions)) == portion).collect()
-        shared = spark.sparkContext.broadcast(BenchmarkIndex([tuple(r) for r in rows], min_score))
+        shared = spark.sparkContext.broadcast(BenchmarkIndex([tuple(r) for r in rows], min_score, one_text))
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             index = shared.value

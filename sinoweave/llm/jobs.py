@@ -128,4 +128,4 @@ def question_and_answer(benchmark: DataFrame) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items that documents contain, one row for each document and item."""
     return find_leaks(spark, read_table(spark, data_dir, "documents"),
-                      question_and_answer(read_table(spark, data_dir, "benchmark")))
+                      question_and_answer(read_table(spark, data_dir, "benchmark")), one_text=True)

@@ -210,3 +210,13 @@ def test_benchmark_items_are_found_whole_or_nearly(spark, odd_docs, no_docs):
         assert {(r["doc_id"], r["item_id"]) for r in found} == {(1, 0), (3, 2)}
     assert decontamination.find_leaks(spark, odd_docs, bench).count() == 0
     assert decontamination.find_leaks(spark, no_docs, bench.limit(0)).count() == 0
+
+
+def test_an_edit_in_a_short_last_sentence_hides_no_leak(spark, scratch_dir):
+    words = [f"w{i}" for i in range(40)]
+    text = " ".join(words) + ". It is the third one."
+    edited = text.replace("third", "fourth")
+    spark.createDataFrame([(7, text)], "item_id int, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    docs = [(1, f"before {edited} after"), (2, "It is the third one."), (3, " ".join(words[:25]))]
+    spark.createDataFrame(docs, "doc_id bigint, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    assert [(r["doc_id"], r["item_id"]) for r in jobs.benchmark_leaks(spark, scratch_dir).collect()] == [(1, 7)]
