@@ -102,7 +102,7 @@ def _features_of(rows: DataFrame) -> np.ndarray:
                 yield pa.RecordBatch.from_pydict({"x": pa.array(rows, pa.binary())})
 
     found = rows.select("text").mapInArrow(run, "x binary").toPandas()["x"]
-    return np.frombuffer(b"".join(found), np.float32).reshape(-1, N_FEATURES)
+    return np.frombuffer(b"".join(sorted(found)), np.float32).reshape(-1, N_FEATURES)
 
 
 def train_quality(docs: DataFrame, ratings: DataFrame, sample_rows: int = SAMPLE_ROWS,
@@ -111,8 +111,9 @@ def train_quality(docs: DataFrame, ratings: DataFrame, sample_rows: int = SAMPLE
 
     Documents rated 1 are the trusted positives; documents without a rating are the unlabelled
     texts. Ratings of 0 serve only to estimate the prior where it isn't given: the share of 1 among
-    all ratings, with one of each added. Each kind is drawn by a hash of the text to about ``sample_rows``
-    whole texts, whose features the driver holds. Rows with null ids or ratings are left out.
+    all ratings, with one of each added. Each kind is drawn by a hash of id and text to about ``sample_rows``
+    whole texts, whose features the driver holds; copies under other ids are drawn one by one, and a row that is
+    repeated whole counts once. Rows with null ids or ratings are left out.
     """
     rated = ratings.where("doc_id is not null and quality is not null") \
         .groupBy("doc_id").agg(F.max("quality").alias("quality"))
@@ -123,7 +124,8 @@ def train_quality(docs: DataFrame, ratings: DataFrame, sample_rows: int = SAMPLE
     def drawn(of: int | None) -> np.ndarray:
         share = int(min(1.0, sample_rows / max(sizes.get(of, 0), 1)) * (1 << 30))
         return _features_of(joined.where(F.col("quality").eqNullSafe(F.lit(of)) & (
-            F.pmod(F.xxhash64("text", F.lit("draw")), F.lit(1 << 30)) <= share)))
+            F.pmod(F.xxhash64("doc_id", "text", F.lit("draw")), F.lit(1 << 30)) <= share))
+            .select("doc_id", "text").distinct())
 
     return QualityModel.fit(drawn(1), drawn(None), prior or (good + 1) / (rows + 2))
 

@@ -192,6 +192,18 @@ def test_quality_of_held_out_documents(spark, data_root, odd_docs, no_docs):
     assert {r["score"] for r in quality.score_quality(spark, odd_docs, model).collect()} == {0.5}
 
 
+@pytest.mark.parametrize("text", ["the same text", None])
+def test_copies_are_sampled_one_by_one(spark, monkeypatch, text):
+    sizes = []
+    monkeypatch.setattr(quality.QualityModel, "fit", lambda good, rest, prior: sizes.append((len(good), len(rest))))
+    docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit(text).cast("string").alias("text"))
+    repeated = spark.range(4000).select(F.lit(-1).cast("bigint").alias("doc_id"), F.lit("again").alias("text"))
+    ratings = spark.createDataFrame([], "doc_id bigint, quality int")
+    quality.train_quality(docs, ratings, sample_rows=1000)
+    quality.train_quality(repeated, ratings, sample_rows=4000)
+    assert 800 < sizes[0][1] < 1200 and sizes[1] == (0, 1)
+
+
 def test_benchmark_items_are_found_whole_or_nearly(spark, odd_docs, no_docs):
     rng = random.Random(2)
     fill = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(400)]
