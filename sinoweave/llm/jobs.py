@@ -12,13 +12,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from ..tables import read_table
 from . import language_id, quality, simhash
 from .byte_bpe import ByteBpe
 from .decontamination import find_leaks
 from .line_dedup import drop_shared_lines
 from .secret_scan import scan_secrets
+from .sharding import even_shards
 from .simhash_dedup import near_duplicates
+from .token_alignment import align_tokens, count_links
 from .token_counts import count_tokens
 from .url_filter import Rule, judge_urls
 
@@ -129,3 +132,31 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items that documents contain, one row for each document and item."""
     return find_leaks(spark, read_table(spark, data_dir, "documents"),
                       question_and_answer(read_table(spark, data_dir, "benchmark")), one_text=True)
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str, vocabulary: str | None = None,
+                   model: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, and how common the matches are.
+
+    By default the tokenizers are an English byte-level one and a sentencepiece model in the folder TOKENIZER_DIR. The
+    listing of a document's groups is given by its digest, which is empty for documents without tokens.
+    """
+    folder = os.environ.get("TOKENIZER_DIR", "")
+    found = align_tokens(spark, read_table(spark, data_dir, "documents"),
+                         vocabulary or os.path.join(folder, "byte_bpe_50k.json"),
+                         model or os.path.join(folder, "piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(text_digest(F.col("groups")))
+    stored = materialize(found.withColumn("groups", digest), spark, "aligned-tokens")
+    return count_links(spark, stored).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
+
+
+def document_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:
+    """All documents in shards of nearly equal numbers of bytes, equal texts together.
+
+    The law says what the shards are even in; with this one, more shards would move documents anywhere, so there is no
+    grown_shard.
+    """
+    placed = even_shards(spark, read_table(spark, data_dir, "documents"), shards)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
