@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import re
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -61,16 +61,17 @@ def segment(text: str | None, words: frozenset, prefixes: frozenset,
     return out
 
 
-def segment_batches(batches: Iterator[pd.Series], index_bc, stop_bc) -> Iterator[pd.Series]:
-    """Body of the iterator pandas UDF: segment each text, drop stop words."""
-    words, prefixes, max_len = index_bc.value
+def segment_batches(batches: Iterator[pd.Series], split: Callable[..., list[str]], index_bc,
+                    stop_bc) -> Iterator[pd.Series]:
+    """Body of the iterator pandas UDF: segment each text with ``split(text, *index)``, drop stop words."""
+    index = index_bc.value
     stops = stop_bc.value if stop_bc is not None else frozenset()
     for texts in batches:
         if stops:
-            yield texts.map(lambda t: [w for w in segment(t, words, prefixes, max_len)
+            yield texts.map(lambda t: [w for w in split(t, *index)
                                        if w not in stops])
         else:
-            yield texts.map(lambda t: segment(t, words, prefixes, max_len))
+            yield texts.map(lambda t: split(t, *index))
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -15,7 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.segmenter import build_index, segment_batches
+from ..functions.lattice import build_costs, cut_cheapest
+from ..functions.segmenter import build_index, segment, segment_batches
 from ..functions.text import strip_ws
 from ..functions.width import to_halfwidth
 from ..session import checked_collect
@@ -32,24 +33,38 @@ def stop_word_set(stop_words: DataFrame) -> DataFrame:
     return stop_words.select("word").where(F.col("word").isNotNull()).distinct()
 
 
+def word_frequencies(lexicon: DataFrame) -> DataFrame:
+    """``word, freq``: every word of lexicon_words with its largest frequency, 0 if it has none above."""
+    words = lexicon.select(strip_ws("word").alias("word"), "freq").where(F.char_length("word") > 0)
+    return words.groupBy("word").agg(F.greatest(F.max("freq"), F.lit(0)).cast("long").alias("freq"))
+
+
 class Segmenter:
-    """A reusable segmentation UDF bound to one lexicon and stop-word list."""
+    """A reusable segmentation UDF bound to one lexicon and stop-word list.
+
+    It takes the longest word at every place.
+    """
+
+    split = staticmethod(segment)
+
+    def index(self, lexicon: DataFrame) -> tuple:
+        """What ``split`` needs beside the text."""
+        return build_index(r["word"] for r in checked_collect(lexicon_words(lexicon), what="lexicon"))
 
     def __init__(self, spark: SparkSession, lexicon: DataFrame,
                  stop_words: DataFrame | None = None):
-        words = [r["word"] for r in checked_collect(lexicon_words(lexicon), what="lexicon")]
         sc = spark.sparkContext
-        self.index_bc = sc.broadcast(build_index(words))
+        self.index_bc = sc.broadcast(self.index(lexicon))
         self.stop_bc = None
         if stop_words is not None:
             stops = frozenset(r["word"] for r in
                               checked_collect(stop_word_set(stop_words), what="stop words"))
             self.stop_bc = sc.broadcast(stops)
-        index_bc, stop_bc = self.index_bc, self.stop_bc
+        split, index_bc, stop_bc = self.split, self.index_bc, self.stop_bc
 
         @F.pandas_udf("array<string>")
         def _segment(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            return segment_batches(texts, index_bc, stop_bc)
+            return segment_batches(texts, split, index_bc, stop_bc)
 
         self._udf = _segment
 
@@ -61,15 +76,24 @@ class Segmenter:
         return self._udf(c)
 
 
+class StatisticalSegmenter(Segmenter):
+    """A segmenter that takes the likeliest cut into words, by their frequencies in the lexicon."""
+
+    split = staticmethod(cut_cheapest)
+
+    def index(self, lexicon: DataFrame) -> tuple:
+        return build_costs(map(tuple, checked_collect(word_frequencies(lexicon), what="lexicon")))
+
+
 def segment_documents(spark: SparkSession, docs: DataFrame, lexicon: DataFrame,
-                      stop_words: DataFrame | None, text_col: str = "body",
-                      key_col: str = "doc_id", keep: tuple[str, ...] = ()) -> DataFrame:
+                      stop_words: DataFrame | None, text_col: str = "body", key_col: str = "doc_id",
+                      keep: tuple[str, ...] = (), method: type[Segmenter] = Segmenter) -> DataFrame:
     """``key, tokens, segmented`` for each row of docs, after the columns named in ``keep``.
 
     Text is width-folded, segmented with the lexicon and stripped of stop
     words; segmented joins the tokens with single spaces.
     """
-    seg = Segmenter(spark, lexicon, stop_words)
+    seg = method(spark, lexicon, stop_words)
     out = docs.select(key_col, *keep, seg.tokens(text_col).alias("tokens"))
     return out.withColumn("segmented", F.array_join("tokens", " "))
 

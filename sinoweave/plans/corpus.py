@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from ..functions.text import has_content, non_empty
 from ..functions.width import to_fullwidth, to_halfwidth
-from ..operators.segmentation import Segmenter, segment_documents
+from ..operators.segmentation import Segmenter, StatisticalSegmenter, segment_documents
 from ..operators.tagging import best_tags
 from ..session import memoized, new_work_dir
 from ..tables import distinct_docs, distinct_requests, read_table
 
 
-def segmented_corpus(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
+def segmented_corpus(spark: SparkSession, data_dir: str,
+                     method: type[Segmenter] = Segmenter) -> tuple[DataFrame, str]:
     """The segmented corpus as a written table, plus its text-line folder.
 
     Computed once per application and folder: one row per distinct doc_id with its
@@ -29,7 +30,7 @@ def segmented_corpus(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str
     def build():
         docs = distinct_docs(spark, data_dir, "channel", "body")
         seg = segment_documents(spark, docs, read_table(spark, data_dir, "lexicon"),
-                                read_table(spark, data_dir, "stop_words"), keep=("channel",))
+                                read_table(spark, data_dir, "stop_words"), keep=("channel",), method=method)
         root = new_work_dir(spark, "segmented-corpus")
         table_dir = os.path.join(root, "table")
         text_dir = os.path.join(root, "text")
@@ -38,7 +39,7 @@ def segmented_corpus(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str
         table.select("segmented").write.mode("overwrite").text(text_dir)
         return table_dir, text_dir
 
-    table_dir, text_dir = memoized(spark, ("segmented-corpus", data_dir), build)
+    table_dir, text_dir = memoized(spark, ("segmented-corpus", data_dir, method.__name__), build)
     return spark.read.parquet(table_dir), text_dir
 
 
@@ -48,6 +49,13 @@ def corpus_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.select("doc_id", "tokens", "segmented")
 
 
+def corpus_segment_statistical(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus cut into its likeliest words by their frequency, and written as one line of text per document."""
+    table, text_dir = segmented_corpus(spark, data_dir, StatisticalSegmenter)
+    print(f"segmented text written to {text_dir}")
+    return table.select("doc_id", "tokens", "segmented")
+
+
 def text_to_halfwidth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Title and body of each distinct document with full-width forms folded."""
     docs = distinct_docs(spark, data_dir, "title", "body")

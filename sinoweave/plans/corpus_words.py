@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import has_content, split_ws, strip_ws
 from ..functions.width import to_halfwidth
-from ..operators.segmentation import Segmenter, lexicon_words
+from ..operators.segmentation import Segmenter, StatisticalSegmenter, lexicon_words
 from ..session import materialize
 from ..tables import distinct_docs, read_table
 from .corpus import corpus_segment, segmented_corpus
@@ -59,7 +59,7 @@ def _spans(words: Column) -> Column:
             acc["end"].alias("start"), (acc["end"] + F.length(w)).alias("end")))).alias("spans")))["spans"]
 
 
-def segmentation_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def segmentation_score(spark: SparkSession, data_dir: str, method: type[Segmenter] = Segmenter) -> DataFrame:
     """Precision, recall and F1 of lexicon segmentation on sentences split by hand.
 
     A word is right when the segmenter finds the same code points as one word. Words that the lexicon lacks
@@ -68,7 +68,7 @@ def segmentation_score(spark: SparkSession, data_dir: str) -> DataFrame:
     lexicon = read_table(spark, data_dir, "lexicon")
     lines = read_table(spark, data_dir, "gold_sentences") \
         .select(split_ws(to_halfwidth("line")).alias("gold")).where(F.size("gold") > 0)
-    found = lines.select("gold", Segmenter(spark, lexicon).tokens(F.array_join("gold", ""), fold=False).alias("found"))
+    found = lines.select("gold", method(spark, lexicon).tokens(F.array_join("gold", ""), fold=False).alias("found"))
     spans = found.select("gold", _spans(F.col("gold")).alias("gold_spans"), _spans(F.col("found")).alias("spans"))
     words = spans.select("spans", F.posexplode(F.arrays_zip("gold", "gold_spans")).alias("pos", "word"))
     first = F.col("pos") == 0  # the first word of a sentence also counts the sentence and its found words
@@ -94,6 +94,13 @@ def segmentation_score(spark: SparkSession, data_dir: str) -> DataFrame:
         ratio(F.col("unknown_correct"), F.col("unknown_words")).alias("unknown_recall"))
 
 
+def segmentation_methods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scores of segmentation_score for both ways to segment, to choose one for a corpus."""
+    longest, likeliest = (segmentation_score(spark, data_dir, method).select(F.lit(name).alias("method"), "*")
+                          for name, method in (("longest", Segmenter), ("likeliest", StatisticalSegmenter)))
+    return longest.unionByName(likeliest)
+
+
 def doc_keywords(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The n words of each document with the highest count times inverse document frequency.
 

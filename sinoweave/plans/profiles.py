@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import new_work_dir
+from ..sources.json_schema import field_report, infer_schema, parse_objects, read_objects
 from ..sources.profiles import parse_profiles, repair_profiles
 from ..tables import read_table
 
@@ -62,6 +64,19 @@ def json_profile_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_profiles(read_table(spark, data_dir, "profile_lines"))
 
 
+def json_schema_infer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Infer one schema from all profile lines, read them with it, and report its fields and their conflicts.
+
+    The lines are written as a table with the inferred fields; those that aren't one JSON object stay in its column corrupt.
+    """
+    objects = parse_objects(read_table(spark, data_dir, "profile_lines"))
+    schema = infer_schema(objects)
+    path = new_work_dir(spark, "profiles-by-inferred-schema")
+    read_objects(objects, schema).write.parquet(path)
+    print(f"profiles read with the inferred schema, written to {path}")
+    return field_report(objects, schema)
+
+
 def json_repair_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corrupt lines retried after width folding."""
     return repair_profiles(read_table(spark, data_dir, "profile_lines"))

@@ -8,7 +8,7 @@ kept whole in ``corrupt`` with every field null.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import has_content, strip_ws
@@ -17,6 +17,11 @@ from ..functions.width import to_halfwidth
 PROFILE_COLUMNS = ["record_id", "name", "age", "city", "tags", "contact", "corrupt"]
 
 
+def accept_repeated_names(spark: SparkSession) -> None:
+    """Let the last value of a name that an object repeats count, instead of rejecting the object."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def _typed(v: Column, path: str, json_type: str, spark_type: str) -> Column:
     got = F.schema_of_variant(F.variant_get(v, path, "variant"))
     return F.when(got == json_type, F.variant_get(v, path, spark_type))
@@ -60,6 +65,7 @@ def profile_fields(v: Column) -> list[Column]:
 
 def parse_profiles(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """One row per line with content: typed fields, or the line as corrupt."""
+    accept_repeated_names(lines.sparkSession)
     kept = lines.where(has_content(line_col))
     with_v = kept.withColumn("v", json_object_variant(F.col(line_col)))
     return with_v.select(
