@@ -1,4 +1,4 @@
-"""Audits of the category dictionary: terms that users miss, and categories that share terms."""
+"""Uses of the category dictionary beside lookups: missing terms, typing errors, shared terms, and terms in running text."""
 
 from __future__ import annotations
 
@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from ..functions.text import lower_each, strip_ws
 from ..functions.width import to_halfwidth
-from ..tables import distinct_requests
+from ..operators.mentions import find_terms
+from ..operators.typos import one_typo_apart
+from ..session import materialize
+from ..tables import distinct_docs, distinct_requests
 from .dictionary import PLAN_CTE, dict_normalize_terms
 
 
@@ -16,6 +19,30 @@ def _clean(term: str) -> Column:
     return lower_each(strip_ws(to_halfwidth(term)))
 
 
+def clean_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``term, categories``: every different term as compared, with all categories that hold it, ascending."""
+    terms = dict_normalize_terms(spark, data_dir).select(_clean("term").alias("term"), "category")
+    return terms.where(F.length("term") > 0).groupBy("term").agg(
+        F.array_sort(F.collect_set("category")).alias("categories"))
+
+
+def corpus_dict_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dictionary term in the running text of every document, with its places and categories.
+
+    Terms are found wherever they stand, across word borders too. Folding and lower-casing go code point by code point, so places in
+    the compared text are those in the body.
+    """
+    docs = distinct_docs(spark, data_dir, "body").select("doc_id", lower_each(to_halfwidth("body")).alias("text"))
+    return find_terms(spark, docs, clean_terms(spark, data_dir))
+
+
+def dict_suggest_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dictionary terms one typing error away from each requested term that the dictionary lacks."""
+    asked = materialize(dict_missing_terms(spark, data_dir).select("key"), spark, "missing-terms")
+    terms = materialize(clean_terms(spark, data_dir), spark, "clean-terms")
+    return one_typo_apart(asked, terms, "key", "term").join(terms, "term").select("key", "term", "categories")
+
+
 def dict_missing_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requested terms that no category holds, with their demand.
 

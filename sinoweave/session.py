@@ -8,6 +8,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Largest table, in bytes, that the library ships to every task as a broadcast.
 BROADCAST_LIMIT_BYTES = 256 * 1024 * 1024
@@ -114,15 +115,15 @@ def checked_collect(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES,
                     what: str = "table") -> list:
     """Collect a table that must be small, after proving that it is.
 
-    The proof is an exact byte count computed on the executors (sum of the
-    UTF-8 lengths of every string column plus 8 bytes per other value), so a
+    The proof is a byte count computed on the executors (the UTF-8 length of every string, arrays and
+    other nested values written out as text, plus 8 bytes per other value), so a
     table that grew past the limit raises instead of overloading the driver.
     """
     size_terms = []
     for field in df.schema.fields:
         c = F.col(f"`{field.name}`")
-        if field.dataType.simpleString() == "string":
-            size_terms.append(F.coalesce(F.octet_length(c), F.lit(0)).cast("long") + 16)
+        if isinstance(field.dataType, (T.StringType, T.ArrayType, T.MapType, T.StructType)):
+            size_terms.append(F.coalesce(F.octet_length(c.cast("string")), F.lit(0)).cast("long") + 16)
         else:
             size_terms.append(F.lit(8).cast("long"))
     total = F.lit(0).cast("long")
