@@ -87,14 +87,18 @@ class OneEdit:
         return found
 
     def near(self, p: int, q: int) -> list:
-        """Pairs of endings that are one edit apart."""
+        """Pairs of endings that are one edit apart, each once.
+
+        A letter put next to equal ones could stand at several places; only the last of them counts.
+        """
         found = self._near.get((p, q))
         if found is None:
             found = []
             others = self.right.edges[q]
             for x, then in self.left.edges[p].items():
                 for rest in self.alike(then, q):
-                    found.append(((x, rest), rest))
+                    if rest[:1] != (x,):
+                        found.append(((x, rest), rest))
                 for y, other in others.items():
                     if x == y:
                         for one, two in self.near(then, other):
@@ -104,7 +108,8 @@ class OneEdit:
                             found.append(((x, rest), (y, rest)))
             for y, other in others.items():
                 for rest in self.alike(p, other):
-                    found.append((rest, (y, rest)))
+                    if rest[:1] != (y,):
+                        found.append((rest, (y, rest)))
             self._near[p, q] = found
         return found
 
@@ -126,9 +131,8 @@ def one_edit_pairs(left: list[str], right: list[str], shared: int) -> Iterator[t
     for letters in sorted({word[:shared] for word in left}):
         p, q = first.after(letters), pairs.right.after(letters)
         if q is not None:
-            # Inserting a letter next to an equal one gives the same pair at several places.
-            for one, two in {(spell(one), spell(two)) for one, two in pairs.near(p, q)}:
-                yield letters + one, letters + two
+            for one, two in pairs.near(p, q):
+                yield letters + spell(one), letters + spell(two)
 
 
 def near_words(words: DataFrame, shared: int, part_words: int = PART_WORDS) -> DataFrame:

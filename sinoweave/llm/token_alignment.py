@@ -28,7 +28,7 @@ from ..session import materialize
 from .batches import text_slices, with_columns
 from .byte_bpe import PLAIN_WORD, byte_characters
 
-KEPT_PARTS = 500_000       # a task forgets the parts of texts it has met once they are more
+KEPT_PARTS = 200_000       # a task forgets the parts of texts it has met once they are more
 BLOCK_PAIRS = 2_000_000    # pairs of ids whose counts a task holds at a time
 LINK_FIELDS = 3             # id of side A, id of side B, number of places
 PART_START = re.compile(r"(?<=\S)(?= +[^ ])")
@@ -257,7 +257,7 @@ def align_tokens(spark: SparkSession, docs: DataFrame, vocabulary: str, model: s
 def linked_pairs(aligned: DataFrame) -> DataFrame:
     """``link_a, link_b, rows``: how many rows have each pair of ids linked. Tasks add up their own rows first."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in text_slices(whole, "links")):
             links = unpack_links_of(batch)[0]
             codes, rows = np.unique((links[:, 0] << 32) + links[:, 1], return_counts=True)
             yield pa.RecordBatch.from_pydict({"link_a": codes >> 32, "link_b": codes & 0xFFFFFFFF, "rows": rows})
@@ -300,7 +300,7 @@ def _add_block(spark: SparkSession, rows: DataFrame, pairs: DataFrame) -> DataFr
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, number, best = block.value
-        for batch in batches:
+        for batch in (part for whole in batches for part in text_slices(whole, "links")):
             links, ends = unpack_links_of(batch)
             code = (links[:, 0] << 32) + links[:, 1]
             at = np.minimum(np.searchsorted(known, code), len(known) - 1)
