@@ -12,11 +12,15 @@ of queries (see operators.neighbours).
 
 from __future__ import annotations
 
+import math
+from dataclasses import dataclass
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import (CountVectorizerModel, IndexToString, StringIndexer, Word2Vec,
                                 Word2VecModel)
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,22 +28,33 @@ from ..functions.text import strip_ws
 from ..functions.width import to_halfwidth
 from ..operators.neighbours import CELL_ROWS, nearest, unit
 from ..operators.segmentation import split_segmented
-from ..session import materialize, memoized, new_work_dir
+from ..session import checked_collect, folder_bytes, materialize, memoized, new_work_dir
 from ..tables import read_table
 from .clustering import fit_lda
 from .corpus import corpus_segment, segmented_corpus
 from .models import SPLIT_SEED, persisted, split_column
 
-VECTOR_SIZE = 50
+VECTOR_SIZE = 50            # defaults of EmbeddingSettings
 MIN_COUNT = 5
 WINDOW = 5
 STEP = 0.025
-TRAINING_PARTITIONS = 8     # fixed, since the vectors depend on it; raise it for larger corpora
+TRAINING_PARTITIONS = 8     # least number of training tasks
+TASK_BYTES = 64 << 20       # text that one training task takes
 W2V_SEED = 42
 SYNONYMS = 40
 BATCH_SYNONYMS = 10
 
 
+@dataclass(frozen=True)
+class EmbeddingSettings:
+    """Settings of an embedding model. Without ``partitions``, the number of training tasks follows the size of the corpus."""
+
+    vector_size: int = VECTOR_SIZE
+    min_count: int = MIN_COUNT
+    window: int = WINDOW
+    partitions: int | None = None
+
+
 def vocabulary(tokens: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     """``word, count`` of tokens seen at least min_count times over all documents.
 
@@ -56,7 +71,7 @@ def word2vec_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return vocabulary(corpus_segment(spark, data_dir))
 
 
-def word2vec_model(spark: SparkSession, data_dir: str, num_partitions: int = TRAINING_PARTITIONS):
+def word2vec_model(spark: SparkSession, data_dir: str, settings: EmbeddingSettings = EmbeddingSettings()):
     """(model, saved path, text export folder) trained on the segmented corpus.
 
     The corpus is read back from the segmented text files, blank lines
@@ -65,9 +80,10 @@ def word2vec_model(spark: SparkSession, data_dir: str, num_partitions: int = TRA
     def fit():
         _, text_dir = segmented_corpus(spark, data_dir)
         sentences = split_segmented(spark.read.text(text_dir), "value")
-        w2v = Word2Vec(vectorSize=VECTOR_SIZE, minCount=MIN_COUNT, windowSize=WINDOW, maxIter=1,
+        tasks = settings.partitions or max(TRAINING_PARTITIONS, math.ceil(folder_bytes(spark, text_dir) / TASK_BYTES))
+        w2v = Word2Vec(vectorSize=settings.vector_size, minCount=settings.min_count, windowSize=settings.window, maxIter=1,
                        stepSize=STEP, seed=W2V_SEED, inputCol="tokens", outputCol="doc_vector",
-                       numPartitions=num_partitions)
+                       numPartitions=tasks)
         with persisted(sentences) as s:
             model = w2v.fit(s)
         path = new_work_dir(spark, "word2vec-model")
@@ -78,7 +94,7 @@ def word2vec_model(spark: SparkSession, data_dir: str, num_partitions: int = TRA
             F.transform(vector_to_array("vector"), lambda v: v.cast("string")), " ")).alias("value")) \
             .write.mode("overwrite").text(export)
         return model, path, export
-    return memoized(spark, ("word2vec", data_dir), fit)
+    return memoized(spark, ("word2vec", data_dir, settings), fit)
 
 
 def word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,6 +185,46 @@ def word2vec_doc_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.transform(docs).select("doc_id", vector_to_array("doc_vector").alias("doc_vector"))
 
 
+def channel_accuracy(model: Word2VecModel, docs: DataFrame) -> float:
+    """Share of held-out documents whose vector is most similar to the mean vector of their own channel.
+
+    ``docs`` has ``channel, tokens, split``. The channels' mean vectors are few, so every task holds them all.
+    """
+    vectors = model.transform(docs).select("channel", "split", "doc_vector")
+    means = vectors.where("split = 'train'").groupBy("channel").agg(Summarizer.mean(F.col("doc_vector")).alias("mean"))
+    centres = [r for r in checked_collect(means.select("channel", unit(vector_to_array("mean")).alias("centre")),
+                                          what="channel centres") if r["centre"] is not None]
+    similar = F.array(*[F.struct(F.lit(r["channel"]).alias("channel"), F.aggregate(F.zip_with(
+        "vector", F.array(*map(F.lit, r["centre"])), lambda x, y: x * y), F.lit(0.0), lambda a, x: a + x).alias("cosine"))
+        for r in centres])
+    own = F.filter("similar", lambda s: s["channel"] == F.col("channel"))[0]["cosine"]
+    right = F.coalesce(own >= F.array_max(F.transform("similar", lambda s: s["cosine"])), F.lit(False))
+    held_out = vectors.where("split = 'test'").select("channel", unit(vector_to_array("doc_vector")).alias("vector"))
+    if not centres:
+        return 0.0
+    return held_out.withColumn("similar", F.when(F.col("vector").isNotNull(), similar)) \
+        .agg(F.coalesce(F.avg(right.cast("double")), F.lit(0.0))).first()[0]
+
+
+def word2vec_tuning(spark: SparkSession, data_dir: str, sizes: tuple[int, ...] = (3, 50),
+                    min_counts: tuple[int, ...] = (0, 5), seed: int = SPLIT_SEED) -> DataFrame:
+    """Train the embedding model under several settings, and keep the one that best tells channels apart.
+
+    Ties go to the smaller vectors, then to the larger minimum count. The chosen model is saved.
+    """
+    docs = segmented_corpus(spark, data_dir)[0].where(F.col("channel").isNotNull() & (F.size("tokens") > 0)).select(
+        F.lower(strip_ws("channel")).alias("channel"), "tokens", split_column("doc_id", seed).alias("split"))
+    results = []
+    for size in sizes:
+        for count in min_counts:
+            model, path, _ = word2vec_model(spark, data_dir, EmbeddingSettings(vector_size=size, min_count=count))
+            results.append((size, count, model.getVectors().count(), channel_accuracy(model, docs), path))
+    best = min(results, key=lambda r: (-r[3], r[0], -r[1]))
+    print(f"word2vec_tuning: chosen model saved to {best[4]}")
+    return spark.createDataFrame([(*r[:4], r is best) for r in results],
+                                 "vector_size int, min_count int, words bigint, accuracy double, chosen boolean")
+
+
 def related_documents(spark: SparkSession, data_dir: str, n: int = 10, cell_rows: int = CELL_ROWS) -> DataFrame:
     """The n other documents whose mean word vectors are most similar to each document's.
 

@@ -93,6 +93,12 @@ def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found.getPath().getName() for found in files.globStatus(where) or [])
 
 
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """Size of all files in a folder."""
+    files, where = _file_system(spark, path)
+    return files.getContentSummary(where).getLength()
+
+
 def folder_version(spark: SparkSession, data_dir: str) -> tuple:
     """Names, times and sizes of the tables in a folder; changes when files are added or replaced."""
     files, where = _file_system(spark, os.path.join(data_dir, "*.parquet"))

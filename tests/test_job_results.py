@@ -156,3 +156,12 @@ def test_profile_query_in_columns_equals_sql(spark, sf001):
     a, b = profiles.profile_udf_query(spark, sf001), profiles.profile_udf_columns(spark, sf001)
     assert a.schema == b.schema and a.count() > 0
     assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
+def test_embedding_settings_train_other_models(spark, sf0001):
+    rows = {(r["vector_size"], r["min_count"]): r for r in embeddings.word2vec_tuning(spark, sf0001).collect()}
+    assert rows.keys() == {(3, 0), (3, 5), (50, 0), (50, 5)} and sum(r["chosen"] for r in rows.values()) == 1
+    assert rows[3, 0]["words"] == rows[50, 0]["words"] > rows[3, 5]["words"] == rows[50, 5]["words"]
+    assert all(0 <= r["accuracy"] <= 1 for r in rows.values())
+    few = embeddings.word2vec_model(spark, sf0001, embeddings.EmbeddingSettings(partitions=1))[0]
+    assert few is not embeddings.word2vec_model(spark, sf0001)[0]
