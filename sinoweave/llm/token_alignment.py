@@ -28,8 +28,9 @@ from ..session import materialize
 from .batches import text_slices, with_columns
 from .byte_bpe import PLAIN_WORD, byte_characters
 
-KEPT_PARTS = 200_000       # a task forgets the parts of texts it has met once they are more
+KEPT_PARTS = 400_000       # a task forgets the parts of texts it has met once they are more
 BLOCK_PAIRS = 2_000_000    # pairs of ids whose counts a task holds at a time
+TEXT_BYTES = 2 << 20       # texts are aligned in slices of about this size
 LINK_FIELDS = 3             # id of side A, id of side B, number of places
 PART_START = re.compile(r"(?<=\S)(?= +[^ ])")
 UNEVEN = re.compile(r"\s |\A | \Z")   # a text without these can be split at every space
@@ -232,7 +233,7 @@ def align_tokens(spark: SparkSession, docs: DataFrame, vocabulary: str, model: s
         names = pa.array([f"{i}{sign}" for size, signs in ((size_a, ",|"), (size_b, ",;"))
                           for i in range(size) for sign in signs], pa.large_string())
         for batch in batches:
-            for rows in text_slices(batch, "_aligned_text"):
+            for rows in text_slices(batch, "_aligned_text", TEXT_BYTES):
                 ids, bounds = _encode_rows(encoders, rows["_aligned_text"])
                 ends = [np.cumsum(width[side]) for width, side in zip(encoders.widths, ids)]
                 last_a, last_b, links_a, links_b = shared_ends(*ends)
