@@ -1,11 +1,11 @@
-"""Running maxima over a key order without gathering the table in one task."""
+"""Running maxima and row numbers over an order, without gathering the table in one task."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..session import shuffle_partitions
+from ..session import materialize, shuffle_partitions
 
 
 def max_before(df: DataFrame, order_col: str, value_col: str, out_col: str,
@@ -32,3 +32,17 @@ def max_before(df: DataFrame, order_col: str, value_col: str, out_col: str,
     joined = ranged.join(F.broadcast(offsets), "_rng")
     return joined.withColumn(out_col, F.greatest(F.col("_omax"), F.max(value_col).over(inside))) \
         .drop("_rng", "_omax")
+
+
+def numbered(spark: SparkSession, rows: DataFrame, order: list[Column], out: str, first: int = 0) -> DataFrame:
+    """Add out: the row's number in the given order, from ``first`` on.
+
+    Tasks number the rows of their own part of the order; a table of one row per task says how many came before.
+    """
+    stored = materialize(rows.orderBy(*order).withColumn("_row", F.monotonically_increasing_id()), spark, "numbered") \
+        .withColumn("_task", F.shiftright("_row", 33))
+    counts = stored.groupBy("_task").agg(F.min("_row").alias("_first"), F.count("*").alias("_n"))
+    earlier = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_task", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first") + first).alias("_offset"))
+    return stored.join(F.broadcast(offsets), "_task").withColumn(out, F.col("_row") + F.col("_offset")) \
+        .drop("_task", "_row", "_offset")
