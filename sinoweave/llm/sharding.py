@@ -4,13 +4,13 @@ Equal texts form a group that must stay whole. Groups stand in the order of thei
 every shard takes one stretch of that order. The smallest capacity with which the shards suffice is found by binary
 search: a capacity will do if shards filled greedily up to it hold everything.
 
-The search never lists all groups. It starts from the sizes of some thousand stretches of places, which give an upper and
-a lower bound for every cut, and splits only the stretches in which a cut may still lie, until each of
+The search never lists all groups. It starts from the sizes of some thousand stretches of places, which give an
+upper and a lower bound for every cut, and splits only the stretches in which a cut may still lie, until each of
 those is a single group. The cuts are then exactly those of a search over all groups.
 
-A group that is large against a shard could leave it half empty when a cut falls there. Large groups are therefore spread
-first, each into the shard with the most room, and the others are laid around them. Shards that large groups fill beyond an
-even share are closed; the search runs over the rest.
+A group that is large against a shard could leave it half empty when a cut falls there. Large groups are
+therefore spread first, each into the shard with the most room, and the others are laid around them. Shards that
+large groups fill beyond an even share are closed; the search runs over the rest.
 """
 
 from __future__ import annotations
@@ -109,8 +109,8 @@ def cut_evenly(spark: SparkSession, groups: DataFrame, large: pd.DataFrame, shar
 def spread_large(large: list[tuple[int, int]], rest: int, shards: int) -> tuple[list[list[int]], pd.DataFrame]:
     """Spread groups ``(place, size)`` over the shards, the largest first, each into the emptiest one.
 
-    Returns the groups of every closed shard, and ``start, size, group`` of those in open ones. The starts leave each open
-    shard a stretch of places in proportion to its room for the ``rest``.
+    Returns the groups of every closed shard, and ``start, size, group`` of those in open ones. The starts leave
+    each open shard a stretch of places in proportion to its room for the ``rest``.
     """
     heap = [(0, i, []) for i in range(shards)]
     for place, size in sorted(large, key=lambda g: (-g[1], g[0])):
@@ -137,11 +137,11 @@ def even_shards(spark: SparkSession, docs: DataFrame, shards: int, key: str = "d
                 text: str = "text") -> DataFrame:
     """``key, size, text_crc32, shard, slot`` of every row, in shards of nearly equal numbers of bytes.
 
-    ``size`` is the text's UTF-8 bytes plus one, and ``text_crc32`` the checksum of these bytes. Null texts count as empty
-    ones. Equal texts share a shard, however many they are; if they exceed an even share, they have it to themselves.
-    ``slot`` numbers the rows of a shard from 0 without gaps. Rows with a null or repeated key are kept like all
-    others, and other columns are not carried along. An empty table gives an empty one. With fewer different texts than
-    shards, some shards stay empty.
+    ``size`` is the text's UTF-8 bytes plus one, and ``text_crc32`` the checksum of these bytes. Null texts
+    count as empty ones. Equal texts share a shard, however many they are; if they exceed an even share, they
+    have it to themselves. ``slot`` numbers the rows of a shard from 0 without gaps. Rows with a null or
+    repeated key are kept like all others, and other columns are not carried along. An empty table gives an
+    empty one. With fewer different texts than shards, some shards stay empty.
     """
     if not 1 <= shards <= MOST_SHARDS:
         raise ValueError(f"the number of shards must lie between 1 and {MOST_SHARDS}")
@@ -168,8 +168,8 @@ def even_shards(spark: SparkSession, docs: DataFrame, shards: int, key: str = "d
 def number_rows(spark: SparkSession, rows: DataFrame, part: str, order: list[str]) -> DataFrame:
     """Add ``slot``: the row's number within its ``part``, from 0, in the given order.
 
-    Rows are sorted over all tasks, so a part may spread over many of them. Each task numbers its own rows, and a table of one
-    row for each task and part says how many came before.
+    Rows are sorted over all tasks, so a part may spread over many of them. Each task numbers its own rows, and
+    a table of one row for each task and part says how many came before.
     """
     by_range = rows.repartitionByRange(shuffle_partitions(rows), part, *order).sortWithinPartitions(part, *order)
     numbered = materialize(by_range.withColumn("row", F.monotonically_increasing_id()), spark, "numbered-rows") \

@@ -4,10 +4,10 @@ The vocabulary is turned into a minimal acceptor. Composing it with a transducer
 inserted, deleted or replaced), and with the acceptor again, accepts just the pairs of words that are one edit
 apart; these are listed.
 
-The composition is cut into partitions by its initial states. An edit leaves either the first letters of both words alike
-or the last ones. So words are partitioned by the state that their first letters lead to, and once more, read
-backwards, by their last letters. A partition with too many words is cut into parts, and each pair of parts is composed on its
-own, so no task holds more than two parts.
+The composition is cut into partitions by its initial states. An edit leaves either the first letters of both
+words alike or the last ones. So words are partitioned by the state that their first letters lead to, and once
+more, read backwards, by their last letters. A partition with too many words is cut into parts, and each pair of
+parts is composed on its own, so no task holds more than two parts.
 """
 
 from __future__ import annotations
@@ -188,11 +188,11 @@ def last_forms(spark: SparkSession, forms: DataFrame, longest: int) -> DataFrame
 def spelling_variants(spark: SparkSession, words: DataFrame, min_length: int = 7, ratio: int = 10) -> DataFrame:
     """``word, form, root, n, n_near, form_n``: the common form of every rare spelling.
 
-    ``words`` has ``word`` and its count ``n``; counts of repeated words add up, null words are dropped, and so are words of
-    fewer than ``min_length`` letters (3 at least, since shorter ones have no letters to be partitioned by). Other columns are
-    ignored. ``n_near`` counts the words one edit apart. The most frequent of them (ties: the first in code-point
-    order) is the ``form`` if it is at least ``ratio`` times as frequent as the word. ``root`` follows the forms to the
-    last one, or is the word itself. No words give an empty table.
+    ``words`` has ``word`` and its count ``n``; counts of repeated words add up, null words are dropped, and so
+    are words of fewer than ``min_length`` letters (3 at least, since shorter ones have no letters to be
+    partitioned by). Other columns are ignored. ``n_near`` counts the words one edit apart. The most frequent of
+    them (ties: the first in code-point order) is the ``form`` if it is at least ``ratio`` times as frequent as
+    the word. ``root`` follows the forms to the last one, or is the word itself. No words give an empty table.
     """
     if min_length < 3 or ratio < 2:
         raise ValueError("min_length must be 3 or more, and ratio 2 or more")

@@ -1,13 +1,14 @@
 """Alignment of the tokens that two tokenizers make of one text.
 
-Tokens of both are compared by the bytes at which they end. Where both end at one byte, a group is complete: the tokens of both
-sides that spell the same stretch of text. Most groups are one to one, in long stretches. At such a stretch the two arrays of ends are
-equal but for a shift of the index, so its length is found by comparing ever longer slices at that shift. Only
-the irregular groups between stretches are walked token by token; each of them sets a new shift.
-
-Side A is a byte-level BPE file of the tokenizers library, side B a sentencepiece model, which puts a space before the text.
-Neither has tokens with a space behind another character. So a text can be encoded in parts that start at
-such spaces, and a task keeps the ids of the parts that it has met.
+Tokens of both are compared by the bytes at which they end. Where both end at one byte, a group is complete: the
+tokens of both sides that spell the same stretch of text. Most groups are one to one, in long stretches. At such
+a stretch the two arrays of ends are equal but for a shift of the index, so its length is found by comparing
+ever longer slices at that shift. Only the irregular groups between stretches are walked token by token; each of
+them sets a new shift.
+
+Side A is a byte-level BPE file of the tokenizers library, side B a sentencepiece model, which puts a space
+before the text. Neither has tokens with a space behind another character. So a text can be encoded in parts
+that start at such spaces, and a task keeps the ids of the parts that it has met.
 """
 
 from __future__ import annotations
@@ -125,7 +126,8 @@ class _Encoders:
             self.known[part] = array("I", a).tobytes(), array("I", b).tobytes()
 
     def ids(self, texts: list[str | None]) -> list[tuple[bytes, bytes]]:
-        """Ids of both sides for every text; none for null and empty texts and for those with other bytes on one side."""
+        """Ids of both sides for every text; none for null and empty texts and for those with other bytes on one
+        side."""
         if len(self.known) > KEPT_PARTS:
             self.known.clear()
         parts = [text_parts(text) if text else [] for text in texts]
@@ -213,11 +215,11 @@ def align_tokens(spark: SparkSession, docs: DataFrame, vocabulary: str, model: s
                  keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """The columns ``keep`` of every row, and how the tokens of its text match.
 
-    ``vocabulary`` is the file of side A, ``model`` that of side B. Added columns: ``n_a, n_b, n_groups, n_links long``; ``groups
-    string``, the ids of both sides by group, as in ``a1,a2|b1;a3|b2,b3``; ``links binary``, the different pairs of ids whose
-    tokens overlap and the number of places, which unpack_links reads. Null and empty texts, and those that one side spells
-    with other bytes, have no tokens: zeros, an empty string and no links. Rows may repeat; kept columns with the names
-    of added ones are replaced.
+    ``vocabulary`` is the file of side A, ``model`` that of side B. Added columns: ``n_a, n_b, n_groups, n_links
+    long``; ``groups string``, the ids of both sides by group, as in ``a1,a2|b1;a3|b2,b3``; ``links binary``,
+    the different pairs of ids whose tokens overlap and the number of places, which unpack_links reads. Null and
+    empty texts, and those that one side spells with other bytes, have no tokens: zeros, an empty string and no
+    links. Rows may repeat; kept columns with the names of added ones are replaced.
     """
     with open(vocabulary, encoding="utf-8") as a, open(model, "rb") as b:
         files = spark.sparkContext.broadcast((a.read(), b.read()))
@@ -276,10 +278,10 @@ def unpack_links_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 def count_links(spark: SparkSession, aligned: DataFrame) -> DataFrame:
     """Judge the links of every row by how many rows have the same pair of ids linked.
 
-    Takes the table of align_tokens, whose rows should be stored, as they are read several times. Adds ``n_best long``, the
-    links whose pair is the most frequent one of its A id (ties included), and ``count_sum long``, the sum of all links'
-    numbers of rows, and drops the column links. Tasks hold the numbers in blocks of whole A ids, so their memory is
-    bounded; vocabularies of usual size need one block.
+    Takes the table of align_tokens, whose rows should be stored, as they are read several times. Adds ``n_best
+    long``, the links whose pair is the most frequent one of its A id (ties included), and ``count_sum long``,
+    the sum of all links' numbers of rows, and drops the column links. Tasks hold the numbers in blocks of whole
+    A ids, so their memory is bounded; vocabularies of usual size need one block.
     """
     counts = materialize(linked_pairs(aligned), spark, "linked-pairs")
     widths = counts.groupBy("link_a").agg(F.count("*").alias("pairs")).orderBy("link_a").toPandas()
