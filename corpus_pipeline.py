@@ -27,8 +27,8 @@ from sinoweave.tables import read_table
 def keep_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in a known language.
 
-    Those without letters go, null and empty ones among them, and those that every
-    language's model codes worse than raw bytes. If no document has a ``lang``, no language is known, and all with letters stay.
+    Those without letters go, null and empty ones among them, and those that every language's model codes worse
+    than raw bytes. If no document has a ``lang``, no language is known, and all with letters stay.
     """
     if docs.where("lang is not null").isEmpty():
         return docs.where(F.col("text").rlike(r"\p{L}"))

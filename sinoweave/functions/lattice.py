@@ -1,8 +1,8 @@
 """Word segmentation by the cheapest path through all possible words.
 
-Every word of the lexicon that stands in a text is an edge from its first to behind its last character, and so is every
-single character. The cheapest path from start to end gives the words. White space separates pieces, and runs of ASCII letters
-and digits are one token each.
+Every word of the lexicon that stands in a text is an edge from its first to behind its last character, and so
+is every single character. The cheapest path from start to end gives the words. White space separates pieces,
+and runs of ASCII letters and digits are one token each.
 
 This module is pickled by value, so executors need no copy of the package to run it.
 """
@@ -22,8 +22,8 @@ _STRETCH = re.compile(r"([A-Za-z0-9]+)|[^\x00-\x20A-Za-z0-9]+")
 def build_costs(frequencies: Iterable[tuple[str, int]]) -> tuple[dict[str, int], frozenset, int]:
     """Cost of every word, all beginnings of words, and the cost of a character that the lexicon lacks.
 
-    A word's cost is a thousand times the negative logarithm of its share of all occurrences, each word having one more than
-    counted; words are given once, with their frequency.
+    A word's cost is a thousand times the negative logarithm of its share of all occurrences, each word having
+    one more than counted; words are given once, with their frequency.
     """
     counts = dict(frequencies)
     total = sum(counts.values()) + len(counts) or 1

@@ -1,8 +1,8 @@
 """Low-rank factors of a large symmetric matrix, by repeated multiplication with a block of vectors.
 
-The matrix is a table of its non-zero entries and the block a table with one short array per row of the matrix. A product is
-a join and a sum, so no task or driver ever holds the rows; only products of the block with itself, a few thousand numbers,
-reach the driver.
+The matrix is a table of its non-zero entries and the block a table with one short array per row of the matrix.
+A product is a join and a sum, so no task or driver ever holds the rows; only products of the block with itself,
+a few thousand numbers, reach the driver.
 """
 
 from __future__ import annotations
@@ -54,8 +54,9 @@ def _multiply(spark: SparkSession, entries: DataFrame, block: DataFrame, size: i
 def symmetric_factors(spark: SparkSession, entries: DataFrame, rank: int, passes: int = 4) -> DataFrame:
     """``name, vector, context``: arrays of ``rank`` numbers whose dot products approximate the matrix.
 
-    ``entries`` has the non-zero values as ``a, b, value``, each pair in both orders. The dot product of a's vector and b's context
-    stands for the entry of a and b. Names without entries have no row. More ``passes`` come closer to the best factors.
+    ``entries`` has the non-zero values as ``a, b, value``, each pair in both orders. The dot product of a's
+    vector and b's context stands for the entry of a and b. Names without entries have no row. More ``passes``
+    come closer to the best factors.
     """
     size = rank + SPARE
     start = F.transform(F.sequence(F.lit(1), F.lit(size)), lambda i: F.xxhash64("name", i) / float(1 << 63))

@@ -1,8 +1,8 @@
 """Every place where terms of a list stand in running text, found by an Aho-Corasick automaton.
 
-The automaton reads each text once, however many terms there are, and finds overlapping and nested terms. Terms are split by
-hash into portions of bounded size; each is sent to the tasks and searched in a pass of its own. So a list of
-any length can be searched, and usual ones need one pass.
+The automaton reads each text once, however many terms there are, and finds overlapping and nested terms. Terms
+are split by hash into portions of bounded size; each is sent to the tasks and searched in a pass of its own. So
+a list of any length can be searched, and usual ones need one pass.
 """
 
 from __future__ import annotations
@@ -26,8 +26,9 @@ def find_terms(spark: SparkSession, texts: DataFrame, terms: DataFrame, key: str
                portion_terms: int = PORTION_TERMS) -> DataFrame:
     """``key, term, positions, categories``: one row for each text and different term in it.
 
-    ``terms`` has one row per ``term`` with its ``categories array<string>``. ``positions array<int>`` are the code points at which
-    the term starts, from 0, ascending. Null and empty terms and texts are skipped. Rows with equal keys stay apart.
+    ``terms`` has one row per ``term`` with its ``categories array<string>``. ``positions array<int>`` are the
+    code points at which the term starts, from 0, ascending. Null and empty terms and texts are skipped. Rows
+    with equal keys stay apart.
     """
     listed = materialize(terms.where(F.length("term") > 0).select("term", "categories"), spark, "searched-terms")
     portions = math.ceil(listed.count() / portion_terms) or 1

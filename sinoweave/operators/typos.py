@@ -1,9 +1,9 @@
 """Pairs of strings that differ by one typing error: a code point inserted, removed or replaced.
 
-Every string is listed under hashes of what remains when one code point is taken out, so that a join on equal hashes
-brings together just the strings one edit apart, and no string is compared with all others. Hashes also cover the kind of edit and, for a
-replaced code point, its place, so strings that merely lost different code points don't meet. Rows of the join are numbers; the
-edit distance of the few pairs found is checked at the end.
+Every string is listed under hashes of what remains when one code point is taken out, so that a join on equal
+hashes brings together just the strings one edit apart, and no string is compared with all others. Hashes also
+cover the kind of edit and, for a replaced code point, its place, so strings that merely lost different code
+points don't meet. Rows of the join are numbers; the edit distance of the few pairs found is checked at the end.
 """
 
 from __future__ import annotations
@@ -31,7 +31,8 @@ def _without_one(text: str, own: int, other: int) -> Column:
 
 
 def one_typo_apart(left: DataFrame, right: DataFrame, left_col: str, right_col: str) -> DataFrame:
-    """``left_col, right_col`` of all pairs one edit apart. Both sides have different, non-null strings; the names differ."""
+    """``left_col, right_col`` of all pairs one edit apart. Both sides have different, non-null strings; the
+    names differ."""
     hashed = left.select(left_col, F.explode(_without_one(left_col, REMOVED, REPLACED)).alias("hash"))
     other = right.select(right_col, F.explode(_without_one(right_col, REPLACED, REMOVED)).alias("hash"))
     pairs = hashed.join(other, "hash").select(left_col, right_col).distinct()

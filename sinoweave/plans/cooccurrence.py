@@ -12,7 +12,8 @@ from .embeddings import VECTOR_SIZE, WINDOW, word2vec_vocabulary
 
 
 def near_counts(docs: DataFrame, words: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``a, b, n``: how often b stands at most ``window`` places from a, among the listed words of each document's tokens."""
+    """``a, b, n``: how often b stands at most ``window`` places from a, among the listed words of each
+    document's tokens."""
     placed = docs.select("doc_id", F.posexplode("tokens").alias("place", "word")).join(words.select("word"), "word")
     lines = placed.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("place", "word"))).alias("kept")) \
         .select(F.col("kept.word").alias("kept"))
@@ -40,8 +41,8 @@ def association(counts: DataFrame) -> DataFrame:
 def word_cooccurrence_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two vectors for each word of the embedding vocabulary, fitted to how often words stand near each other.
 
-    The dot product of one word's vector and another's context approximates their association. Words that stand near no other have
-    zeros.
+    The dot product of one word's vector and another's context approximates their association. Words that stand
+    near no other have zeros.
     """
     words = materialize(word2vec_vocabulary(spark, data_dir), spark, "vocabulary")
     counts = materialize(near_counts(corpus_segment(spark, data_dir), words), spark, "near-counts")

@@ -1,4 +1,5 @@
-"""Uses of the category dictionary beside lookups: missing terms, typing errors, shared terms, and terms in running text."""
+"""Uses of the category dictionary beside lookups: missing terms, typing errors, shared terms, and terms in
+running text."""
 
 from __future__ import annotations
 
@@ -29,8 +30,8 @@ def clean_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def corpus_dict_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dictionary term in the running text of every document, with its places and categories.
 
-    Terms are found wherever they stand, across word borders too. Folding and lower-casing go code point by code point, so places in
-    the compared text are those in the body.
+    Terms are found wherever they stand, across word borders too. Folding and lower-casing go code point by code
+    point, so places in the compared text are those in the body.
     """
     docs = distinct_docs(spark, data_dir, "body").select("doc_id", lower_each(to_halfwidth("body")).alias("text"))
     return find_terms(spark, docs, clean_terms(spark, data_dir))

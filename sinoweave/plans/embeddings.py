@@ -47,7 +47,8 @@ BATCH_SYNONYMS = 10
 
 @dataclass(frozen=True)
 class EmbeddingSettings:
-    """Settings of an embedding model. Without ``partitions``, the number of training tasks follows the size of the corpus."""
+    """Settings of an embedding model. Without ``partitions``, the number of training tasks follows the size of
+    the corpus."""
 
     vector_size: int = VECTOR_SIZE
     min_count: int = MIN_COUNT

@@ -17,8 +17,9 @@ from .embeddings import vocabulary
 def corpus_libsvm_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """One labelled LIBSVM line of word counts for every document with a channel.
 
-    Labels number the channels from 0 by falling number of documents, features the words of the embedding vocabulary from 1 by falling
-    count; ties go by text. The lines are written as text, and the two lists of numbers as tables beside them.
+    Labels number the channels from 0 by falling number of documents, features the words of the embedding
+    vocabulary from 1 by falling count; ties go by text. The lines are written as text, and the two lists of
+    numbers as tables beside them.
     """
     corpus = segmented_corpus(spark, data_dir)[0]
     docs = corpus.where(F.col("channel").isNotNull()).select(

@@ -67,7 +67,8 @@ def json_profile_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def json_schema_infer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer one schema from all profile lines, read them with it, and report its fields and their conflicts.
 
-    The lines are written as a table with the inferred fields; those that aren't one JSON object stay in its column corrupt.
+    The lines are written as a table with the inferred fields; those that aren't one JSON object stay in its
+    column corrupt.
     """
     objects = parse_objects(read_table(spark, data_dir, "profile_lines"))
     schema = infer_schema(objects)

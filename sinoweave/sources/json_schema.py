@@ -1,8 +1,8 @@
 """One schema for JSON lines of unknown shape, merged over all records, and a reader that applies it.
 
-Spark merges the types of all records in one aggregate, with a partial result for each task; only the merged type, whose size
-depends on the number of different fields, reaches the driver. The merged type then becomes one that fits every value: numbers are
-bigint or double, and what doesn't agree is text.
+Spark merges the types of all records in one aggregate, with a partial result for each task; only the merged
+type, whose size depends on the number of different fields, reaches the driver. The merged type then becomes one
+that fits every value: numbers are bigint or double, and what doesn't agree is text.
 """
 
 from __future__ import annotations
@@ -84,8 +84,8 @@ def _ddl(kind: T.DataType) -> str:
 def read_objects(objects: DataFrame, schema: T.StructType, line_col: str = "line") -> DataFrame:
     """``record`` with the fields of the schema, and ``corrupt``: the line where it isn't one JSON object.
 
-    They replace the columns of the line and the parsed object; others stay. The fields lie inside ``record``, so they clash with no
-    other column.
+    They replace the columns of the line and the parsed object; others stay. The fields lie inside ``record``,
+    so they clash with no other column.
     """
     record = F.try_variant_get("object", "$", _ddl(_storable(schema)))
     return objects.select(
