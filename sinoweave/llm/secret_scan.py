@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import materialize
 from .batches import text_slices, with_columns
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -50,8 +51,9 @@ required invalid missing reset forgot correct horse battery staple orange purple
 flower chocolate cookie coffee pepper ginger tiger eagle falcon soccer hockey hunter ranger
 """.split()
 WORD = re.compile(r"\b[^\W\d_]{3,32}\b")
-VOCABULARY_WORDS = 100_000   # most frequent words of the texts that are kept, about 10 MB in each Python worker
-MIN_WORD_DOCS = 3            # texts that must use a word
+VOCABULARY_WORDS = 100_000   # most words that are kept of each kind, about 10 MB in each Python worker
+MIN_WORD_DOCS = 2            # texts that must use a word
+BANDS = 32                   # bands of frequency for each doubling
 COUNTED_WORDS = 200_000      # distinct words that a task counts before it hands them on
 JOINTS = "-_./:!?)"          # marks that join words or end a sentence
 LONGEST_REPEAT = 8        # characters of the unit that a repeat repeats
@@ -75,14 +77,15 @@ def _run_lengths(flags: list[bool]) -> list[int]:
 
 
 class Vocabulary:
-    """Ranks of words: those that guessers try first, then the given ones, the most frequent ahead."""
+    """Ranks of words: those that guessers try first, then the given ones by their own rank among all words."""
 
-    def __init__(self, words: list[str]):
-        self.ranks = {word: i + 1 for i, word in enumerate(dict.fromkeys([*COMMON_WORDS, *words]))}
+    def __init__(self, words: dict[str, int]):
+        common = {word: i + 1 for i, word in enumerate(dict.fromkeys(COMMON_WORDS))}
+        self.ranks = {word: len(common) + rank for word, rank in words.items()} | common
         self.longest = max(map(len, self.ranks))
 
 
-COMMON = Vocabulary([])
+COMMON = Vocabulary({})
 
 
 @lru_cache(maxsize=1_000)
@@ -124,33 +127,64 @@ def log_guesses(value: str, vocabulary: Vocabulary = COMMON) -> float:
     return best[n][0]
 
 
-def frequent_words(docs: DataFrame, text: str = "text") -> Vocabulary:
-    """The VOCABULARY_WORDS words that most texts use, of those in at least MIN_WORD_DOCS texts.
+def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
+    """``word, n, asked``: number of texts that use a word, and whether a value in a credential context holds it.
 
-    Values in credential contexts don't count, or a password that many texts repeat would pass for a word.
+    The values themselves don't count as uses, or a password that many texts repeat would pass for a word.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter[str] = Counter()
+        asked: set[str] = set()
+
         def counted() -> pa.RecordBatch:
-            return pa.RecordBatch.from_pydict({"word": pa.array(counts.keys(), pa.string()),
-                                               "n": pa.array(counts.values(), pa.int64())})
+            words = [*counts, *(asked - counts.keys())]
+            return pa.RecordBatch.from_pydict({"word": pa.array(words, pa.string()),
+                                               "n": pa.array([counts.get(w, 0) for w in words], pa.int64()),
+                                               "asked": pa.array([w in asked for w in words], pa.bool_())})
+
+        def without_value(match: re.Match) -> str:
+            asked.update(WORD.findall(match[1]))
+            return " "
 
-        counts: Counter[str] = Counter()
         for batch in batches:
             for rows in text_slices(batch, "text"):
                 for t in rows["text"].to_pylist():
                     lower = (t or "").lower()
                     if any(w in lower for w in CONTEXT_WORDS):
-                        lower = CONTEXT.sub(" ", lower)
+                        lower = CONTEXT.sub(without_value, lower)
                     counts.update(set(WORD.findall(lower)))
-                    if len(counts) > COUNTED_WORDS:
+                    if len(counts) + len(asked) > COUNTED_WORDS:
                         yield counted()
                         counts.clear()
+                        asked.clear()
         yield counted()
 
-    words = docs.select(F.col(text).alias("text")).mapInArrow(run, "word string, n bigint") \
-        .groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= MIN_WORD_DOCS) \
-        .orderBy(F.col("n").desc(), "word").limit(VOCABULARY_WORDS).select("word")
-    return Vocabulary(words.toPandas()["word"].tolist())
+    return docs.select(F.col(text).alias("text")).mapInArrow(run, "word string, n bigint, asked boolean") \
+        .groupBy("word").agg(F.sum("n").alias("n"), F.max("asked").alias("asked")).where(F.col("n") >= MIN_WORD_DOCS)
+
+
+def vocabulary_of(docs: DataFrame, text: str = "text", size: int = VOCABULARY_WORDS) -> Vocabulary:
+    """Words of at least MIN_WORD_DOCS texts: the most frequent ones, and rarer ones that stand in credential contexts.
+
+    A word's rank is the number of more frequent words, plus one, so a rare word is dear but never as dear as
+    its letters. Words are counted in narrow bands of frequency first. Each of the two kinds takes its highest
+    bands as long as they hold no more than ``size`` words in all, so only those words reach the driver.
+    """
+    band = F.floor(F.log2("n") * BANDS).cast("int")
+    words = materialize(word_counts(docs, text).withColumn("band", band), docs.sparkSession, "word-counts")
+    ranks, above = {}, 0
+    held, lowest = [0, 0], [math.inf, math.inf]
+    for row in words.groupBy("band").agg(F.count("*").alias("words"), F.count_if("asked").alias("asked")) \
+            .orderBy(F.col("band").desc()).collect():
+        ranks[row["band"]] = above + 1
+        above += row["words"]
+        for kind, more in enumerate((row["words"], row["asked"])):
+            held[kind] += more
+            if held[kind] <= size:
+                lowest[kind] = row["band"]
+    frequent, rarer = (F.col("band") >= F.lit(edge) for edge in lowest)
+    found = words.where(frequent | (F.col("asked") & rarer)).select("word", "band").toPandas()
+    return Vocabulary({word: ranks[b] for word, b in zip(found["word"], found["band"])})
 
 
 def find_secrets(text: str | None, min_log_guesses: float = MIN_LOG_GUESSES,
@@ -190,7 +224,7 @@ def scan_secrets(docs: DataFrame, text: str = "text",
     schema = T.StructType([*(f for f in docs.schema.fields if f.name != "secrets"),
                            T.StructField("secrets", spans)])
     arrow = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
-    shared = docs.sparkSession.sparkContext.broadcast(frequent_words(docs, text))
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary_of(docs, text))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
