@@ -18,6 +18,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import materialize
+
 WHITE_SPACE = " \t\n\x0b\f\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 PAIR_MASK = (1 << 32) + 1
@@ -143,3 +145,27 @@ def within_radius(queries: DataFrame, index: DataFrame, hash_words: int = 1,
     met = asked.join(permuted(index), ["table", "a", "b"]) \
         .where((apart <= radius) & (first == F.col("table")))
     return met.select(*[f"q{w}" for w in range(hash_words)], *names, apart.alias("distance"))
+
+
+def compare_versions(texts: DataFrame, radius: int = 3) -> DataFrame:
+    """Fingerprint texts with their edited copies, and put each beside its copy and its successor.
+
+    texts has two rows for each document, told apart by ``edited`` (0 or 1): ``text`` is the document's own or the
+    edited one, ``sha`` a digest of the latter. ``row`` numbers the documents and ``next_row`` names the one that
+    follows, so ``doc_id`` may be null or repeated: there is one row out for each document. ``near_documents``
+    counts the other documents within ``radius`` bits, for every hundredth doc_id.
+    """
+    keys = ["row", "next_row", "doc_id", "n_chars", "edited", "sha"]
+    prints = materialize(fingerprints(texts, keys, hash_words=2, weighted=True), texts.sparkSession, "fingerprints")
+    own = prints.where("edited = 0").drop("edited", "sha")
+    copy = prints.where("edited = 1").select("row", "sha", F.col("f0").alias("e0"), F.col("f1").alias("e1"))
+    following = own.select(F.col("row").alias("next_row"), F.col("f0").alias("n0"), F.col("f1").alias("n1"))
+    same = own.groupBy("f0", "f1").agg(F.count("*").alias("documents"))
+    near = within_radius(own.where("doc_id % 100 = 0"), own, hash_words=2, radius=radius) \
+        .join(same, ["f0", "f1"]).groupBy(F.col("q0").alias("f0"), F.col("q1").alias("f1")) \
+        .agg((F.sum("documents") - 1).alias("near"))
+    f, e, n = ([F.col(f"{x}0"), F.col(f"{x}1")] for x in "fen")
+    return own.join(copy, "row").join(following, "next_row").join(near, ["f0", "f1"], "left").select(
+        "doc_id", "n_chars", F.col("sha").alias("edited_sha256"), hex_string(*f).alias("fingerprint"),
+        hex_string(*e).alias("edited_fingerprint"), likeness(f, e).alias("near_edited"),
+        likeness(f, n).alias("near_next"), F.when(F.col("doc_id") % 100 == 0, F.col("near")).alias("near_documents"))
