@@ -35,11 +35,14 @@ def read_samples(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
     return parsed_samples(spark, data_dir).where((F.col("dataset") == dataset) & F.col("valid"))
 
 
+def largest_value_scores(parsed: DataFrame) -> DataFrame:
+    """``sample_id, label, score`` of parsed samples: the score is the largest value (0.0 if none)."""
+    return parsed.select("sample_id", "label", F.coalesce(F.array_max("values"), F.lit(0.0)).alias("score"))
+
+
 def binary_scored(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid 'spam' samples: label, and score = the largest value (0.0 if none)."""
-    s = read_samples(spark, data_dir, "spam")
-    return s.select("sample_id", "label",
-                    F.coalesce(F.array_max("values"), F.lit(0.0)).alias("score"))
+    return largest_value_scores(read_samples(spark, data_dir, "spam"))
 
 
 def multiclass_scored(spark: SparkSession, data_dir: str) -> DataFrame:

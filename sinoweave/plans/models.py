@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from ..operators import metrics
+from ..operators.shapley import Ensemble, explain_scores
 from ..session import matching_names, memoized, new_work_dir
 from ..sources.libsvm import feature_count, with_features
 from .evaluation import read_samples as valid_samples
@@ -468,3 +469,37 @@ def saved_model_score(spark: SparkSession, data_dir: str, path: str | None = Non
     rows = samples(fresh, data_dir, "spam", SPAM_FEATURES)
     scored = _scored_trees(fresh, data_dir, loaded, list(loaded.stages[0].labels), rows)
     return scored.select("sample_id", "predicted_label", F.col("score").alias("probability"))
+
+
+def saved_ensemble(spark: SparkSession, path: str, stage: int, weights: list[float]) -> Ensemble:
+    """The trees of a saved ensemble model with their training counts, from its node table.
+
+    The table has at most 2^(depth + 1) - 1 rows for each tree.
+    """
+    nodes = spark.read.parquet(os.path.join(path, "stages", _stage_dir(spark, path, stage), "data"))
+    trees = [{} for _ in weights]
+    for r in nodes.select("treeID", "nodeData.*").collect():
+        split = r["split"]
+        values = list(split["leftCategoriesOrThreshold"] or [])
+        by_category = split["numCategories"] > 0
+        trees[r["treeID"]][r["id"]] = {
+            "value": r["prediction"], "samples": r["rawCount"], "left": r["leftChild"], "right": r["rightChild"],
+            "feature": split["featureIndex"], "categories": values if by_category else None,
+            "threshold": values[0] if values and not by_category else None}
+    return Ensemble(trees, weights)
+
+
+def tree_explain_scores(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """How much each feature added to every spam sample's score under the saved boosted trees, or took away.
+
+    ``path`` is the folder of a saved boosted chain; without it, that of this application is used (and trained
+    first if need be).
+    """
+    if path is None:
+        models, _ = tree_models(spark, data_dir)
+        _, path = models["boosted"]
+    chain = PipelineModel.load(path)
+    ensemble = saved_ensemble(spark, path, 2, list(chain.stages[2].treeWeights))
+    indexed = chain.stages[1].transform(samples(spark, data_dir, "spam", SPAM_FEATURES))
+    return explain_scores(indexed.select("sample_id", vector_to_array("indexed_features").alias("features")),
+                          ensemble, "sample_id", "features")

@@ -83,10 +83,21 @@ def json_repair_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair_profiles(read_table(spark, data_dir, "profile_lines"))
 
 
+def _digest(rows: DataFrame) -> tuple:
+    """Number of rows and a sum of their hashes; equal for equal rows in any order."""
+    return tuple(rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(20,0)"))).first())
+
+
 def profile_udf_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name length and adult flag of every record, through SQL and the view."""
+    """Name length and adult flag of every record, through SQL and the view.
+
+    The same query is answered through column expressions too; the job stops if the two differ.
+    """
     register(spark, data_dir)
-    return spark.sql(PROFILE_QUERY)
+    answer = spark.sql(PROFILE_QUERY)
+    if _digest(answer) != _digest(profile_udf_columns(spark, data_dir)):
+        raise RuntimeError("the SQL text and the column expressions give different rows")
+    return answer
 
 
 def profile_udf_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,8 +43,8 @@ def latest_per_key(batches: DataFrame, key: str) -> DataFrame:
     return latest.select(key, *[F.col(f"row.{c}").alias(c) for c in cols])
 
 
-def run_available(stream: DataFrame, process, checkpoint: str) -> None:
+def run_available(stream: DataFrame, process, checkpoint: str, output_mode: str = "append") -> None:
     """Process everything available now through foreachBatch, then stop."""
-    query = stream.writeStream.foreachBatch(process) \
+    query = stream.writeStream.outputMode(output_mode).foreachBatch(process) \
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()

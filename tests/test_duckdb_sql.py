@@ -14,9 +14,10 @@ import os
 import duckdb
 import pytest
 
-from sinoweave.plans import clustering, corpus, corpus_words, dictionary, dictionary_audit, evaluation, profiles
+from sinoweave.plans import (clustering, corpus, corpus_words, dictionary, dictionary_audit, dictionary_withdrawal,
+                             evaluation, profiles)
 
-MODULES = [clustering, corpus, corpus_words, dictionary, dictionary_audit, evaluation, profiles]
+MODULES = [clustering, corpus, corpus_words, dictionary, dictionary_audit, dictionary_withdrawal, evaluation, profiles]
 CASES = [(m, name[:-4].lower()) for m in MODULES for name in dir(m)
          if name.endswith("_SQL") and hasattr(m, name[:-4].lower())]
 
