@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from ..functions.text import strip_ws
 from ..functions.width import to_halfwidth
 from ..operators.neighbours import CELL_ROWS, nearest, unit
-from ..operators.segmentation import split_segmented
+from ..operators.segmentation import Segmenter, split_segmented
 from ..session import checked_collect, folder_bytes, materialize, memoized, new_work_dir
 from ..tables import read_table
 from .clustering import fit_lda
@@ -226,17 +226,27 @@ def word2vec_tuning(spark: SparkSession, data_dir: str, sizes: tuple[int, ...] =
                                  "vector_size int, min_count int, words bigint, accuracy double, chosen boolean")
 
 
+def vector_classes(docs: DataFrame, spark: SparkSession, n: int) -> DataFrame:
+    """``vector, first_id, ids``: each distinct vector of ``doc_id, vector`` with its n smallest ids, written."""
+    place = F.row_number().over(Window.partitionBy("vector").orderBy("doc_id"))
+    return materialize(docs.withColumn("place", place).where(F.col("place") <= n).groupBy("vector").agg(
+        F.min("doc_id").alias("first_id"), F.array_sort(F.collect_list("doc_id")).alias("ids")), spark, "vector-classes")
+
+
+def unit_doc_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``doc_id, vector`` of length one; documents whose vector is all zeros are left out."""
+    return word2vec_doc_vectors(spark, data_dir).select("doc_id", unit(F.col("doc_vector")).alias("vector")) \
+        .where("vector IS NOT NULL")
+
+
 def related_documents(spark: SparkSession, data_dir: str, n: int = 10, cell_rows: int = CELL_ROWS) -> DataFrame:
     """The n other documents whose mean word vectors are most similar to each document's.
 
     Documents with equal vectors are searched for once. Each such class offers its n + 1 smallest ids, which
     is all that any document can need from it, and the class's answer is then joined to its members.
     """
-    docs = materialize(word2vec_doc_vectors(spark, data_dir).select("doc_id", unit(F.col("doc_vector")).alias("vector"))
-                       .where("vector IS NOT NULL"), spark, "doc-vectors")
-    place = F.row_number().over(Window.partitionBy("vector").orderBy("doc_id"))
-    classes = materialize(docs.withColumn("place", place).where(F.col("place") <= n + 1).groupBy("vector").agg(
-        F.min("doc_id").alias("first_id"), F.array_sort(F.collect_list("doc_id")).alias("ids")), spark, "vector-classes")
+    docs = materialize(unit_doc_vectors(spark, data_dir), spark, "doc-vectors")
+    classes = vector_classes(docs, spark, n + 1)
     found = nearest(classes.select(F.col("first_id").alias("query"), "vector"),
                     classes.select(F.col("first_id").alias("target"), "vector"), n, cell_rows=cell_rows)
     offered = found.join(classes.select(F.col("first_id").alias("target"), "ids"), "target") \
@@ -252,6 +262,30 @@ def related_documents(spark: SparkSession, data_dir: str, n: int = 10, cell_rows
         (-F.col("other.distance")).alias("similarity"))
 
 
+def news_search(spark: SparkSession, data_dir: str, n: int = 10, cell_rows: int = CELL_ROWS) -> DataFrame:
+    """The n documents closest in meaning to every distinct lookup key, by the cosine of their mean word vectors.
+
+    Keys are width-folded and trimmed, then segmented as in text_segment; a key without a word of the embedding
+    vocabulary has no direction and gives no rows. Documents with equal vectors are searched for once, and each such
+    class offers its n smallest ids. Ties go to the smaller doc_id.
+    """
+    model, _, _ = word2vec_model(spark, data_dir)
+    keys = read_table(spark, data_dir, "lookup_keys").where("key IS NOT NULL") \
+        .select(strip_ws(to_halfwidth("key")).alias("query")).distinct()
+    tokens = Segmenter(spark, read_table(spark, data_dir, "lexicon"), None).tokens("query")
+    # Words outside the vocabulary only shorten the model's mean vector, so its direction is that of the known words.
+    asked = model.transform(keys.select("query", tokens.alias("tokens"))) \
+        .select("query", unit(vector_to_array("doc_vector")).alias("vector")).where("vector IS NOT NULL")
+    classes = vector_classes(unit_doc_vectors(spark, data_dir), spark, n)
+    found = nearest(materialize(asked, spark, "key-vectors"), classes.select(F.col("first_id").alias("target"), "vector"),
+                    n, cell_rows=cell_rows)
+    offered = found.join(classes.select(F.col("first_id").alias("target"), "ids"), "target") \
+        .select(F.col("query").alias("key"), F.explode("ids").alias("doc_id"), "similarity")
+    best = Window.partitionBy("key").orderBy(F.col("similarity").desc(), "doc_id")
+    return offered.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n) \
+        .select("key", "rank", "doc_id", "similarity")
+
+
 def doc_vector_clusters(spark: SparkSession, data_dir: str, k: int = 12) -> DataFrame:
     """Twelve k-means clusters of the documents' mean word vectors.
 

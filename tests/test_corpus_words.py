@@ -8,12 +8,14 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from sinoweave.functions.nearest import Cells, fit_centres
 from sinoweave.operators.neighbours import nearest, unit
 from sinoweave.plans import corpus, corpus_words, embeddings
-from sinoweave.tables import distinct_docs, read_table
+from sinoweave.tables import distinct_docs, distinct_requests, read_table
 
 
 def _tables(spark, folder, **tables):
@@ -151,3 +153,43 @@ def test_related_documents_find_the_true_neighbours(spark, sf001, cell_rows):
     assert all(len({i for i, _ in near} - {d}) == 10 for d, near in got.items())
     right = [s >= tenth[d] - 1e-9 for d, near in got.items() for _, s in near]
     assert np.mean(right) >= (1.0 if cell_rows > len(ids) else 0.9)
+
+
+@pytest.mark.parametrize("cell_rows", [100_000, 80])
+def test_news_search_finds_the_closest_documents(spark, sf001, cell_rows):
+    half = {c + 0xFEE0: c for c in range(0x21, 0x7F)} | {0x3000: 0x20}
+    words = {r["word"]: np.array(r["vector"]) for r in embeddings.word_vectors(spark, sf001).collect()}
+    keys = {}
+    texts = {r["key_id"]: r["key"] for r in distinct_requests(spark, sf001).collect()}
+    for r in corpus.text_segment(spark, sf001).collect():
+        known = [words[t] for t in r["tokens"] if t in words]
+        if known:
+            keys[texts[r["key_id"]].translate(half).strip("".join(map(chr, range(33))))] = np.mean(known, axis=0)
+    docs = {r["doc_id"]: np.array(r["doc_vector"]) for r in embeddings.word2vec_doc_vectors(spark, sf001).collect()}
+    docs = {d: v / np.linalg.norm(v) for d, v in docs.items() if v.any()}
+    got = {}
+    for r in embeddings.news_search(spark, sf001, cell_rows=cell_rows).orderBy("key", "rank").collect():
+        got.setdefault(r["key"], []).append((r["doc_id"], r["similarity"]))
+    assert keys and got.keys() == keys.keys()
+    right = []
+    for key, vector in keys.items():
+        similar = {d: v @ vector / np.linalg.norm(vector) for d, v in docs.items()}
+        tenth = sorted(similar.values())[-10]
+        assert len({d for d, _ in got[key]}) == 10
+        assert all(abs(similar[d] - s) < 1e-6 for d, s in got[key])
+        right += [s >= tenth - 1e-9 for _, s in got[key]]
+    assert np.mean(right) >= (1.0 if cell_rows > len(docs) else 0.9)
+
+
+def test_cells_compare_a_vector_with_few_centres():
+    vectors = np.random.default_rng(1).normal(size=(2000, 6))
+    regions = fit_centres(vectors, 10, 1)
+    own = ((vectors[:, None] - regions[None]) ** 2).sum(2).argmin(1)
+    parts = [fit_centres(vectors[own == r], 12, 1) for r in range(10)]
+    cells = Cells(regions, np.concatenate(parts), np.repeat(range(10), [len(p) for p in parts]))
+    found = cells.own(pd.Series(list(vectors)))
+    for v, r, cell in zip(vectors, own, found):
+        assert cell == cells.starts[r] + ((parts[r] - v) ** 2).sum(1).argmin()
+    sizes = np.bincount(found, minlength=len(cells.centres))
+    for v, looked in zip(vectors, cells.searched(pd.Series(list(vectors)), 1, 1, sizes, 300)):
+        assert sizes[looked].sum() >= 300 and len(set(looked.tolist())) == len(looked)
