@@ -2,10 +2,10 @@
 
 The benchmark is the indexed collection and every passage of the training texts is a query. An
 item's word weights are divided by their sum, so a passage that holds all its words scores 1 and
-one threshold serves all items. Items stand in blocks, and the index keeps each word's largest weight in each block.
-As in block-max WAND, two bounds skip what can't reach the threshold. Each item has essential words, its
-rarest ones, without which the rest can't add up to the threshold; passages with no essential word
-are left out. The others are scored against a block only if the sum of its maxima reaches the threshold. Both tests are
+one threshold serves all items. Items stand in blocks, and the index keeps each word's largest weight in each block
+that holds it. As in block-max WAND, two bounds skip what can't reach the threshold. Each item has essential words, its
+rarest ones, without which the rest can't add up to the threshold. A passage visits only the blocks in which one of its
+words is essential, and scores a block only if the sum of its maxima reaches the threshold. Both tests are
 made for many passages at once. What passes is scored exactly, and items above the threshold are confirmed by the
 word runs they share with the text.
 
@@ -14,8 +14,7 @@ Texts stay where they are read: there is no shuffle, and memory follows the size
 
 from __future__ import annotations
 
-import math
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,6 +30,7 @@ MIN_OVERLAP = 0.8
 MIN_SCORE = 0.7
 BLOCK_ITEMS = 8
 INDEX_BYTES = 32 << 20     # benchmark text indexed at a time
+LOOKUPS = 1 << 21          # index entries looked up at a time
 MARKS = ".,;:!?\"'()[]{}<>*#$%&|-_/\\`~"
 K1, B = 1.2, 0.75
 
@@ -45,60 +45,105 @@ def _runs(words: list[str]) -> set[tuple[str, ...]]:
     return {tuple(words[i:i + SHINGLE]) for i in range(max(1, len(words) - SHINGLE + 1))} if words else set()
 
 
+def _spread(starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(row, place) of the ``counts[row]`` places from ``starts[row]`` on, for all rows."""
+    row = np.repeat(np.arange(len(starts)), counts)
+    return row, np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts) + starts[row]
+
+
+def _portions(work: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Ranges of rows whose work adds up to at most LOOKUPS, or of one row."""
+    ends, start = np.cumsum(work), 0
+    while start < len(work):
+        end = max(start + 1, int(np.searchsorted(ends, LOOKUPS + (ends[start - 1] if start else 0), side="right")))
+        yield start, end
+        start = end
+
+
 class BenchmarkIndex:
-    """Inverted index of benchmark items ``(item_id, question, answer)``, searched with one threshold.
+    """Inverted index of benchmark items ``(item_id, question, answer)``, searched with one threshold above zero.
 
-    With ``one_text``, question and answer are two pieces of one text, whose runs are kept as well.
+    With ``one_text``, question and answer are two pieces of one text, whose runs count as well. The index has one
+    entry for each word and block that holds it, so its size follows the text.
     """
 
     def __init__(self, items: list[tuple[object, str | None, str | None]], min_score: float = MIN_SCORE,
                  one_text: bool = False):
-        self.min_score = min_score
-        split = [(i, item_words(q), item_words(a)) for i, q, a in items]
-        self.items = sorted((x for x in split if x[1] or x[2]), key=lambda x: len(x[1]) + len(x[2]))
-        self.parts = [(_runs(q), _runs(a)) for _, q, a in self.items]
-        self.wholes = [_runs(q + a) if one_text else set() for _, q, a in self.items]
-        texts = [q + a for _, q, a in self.items]
-        self.longest = max(map(len, texts), default=0)
-        found = Counter(w for t in texts for w in set(t))
-        self.words = {w: i for i, w in enumerate(found)}
-        mean = sum(map(len, texts)) / max(len(texts), 1)
-        self.postings: dict[int, list[tuple[int, float]]] = defaultdict(list)
-        self.block_max = np.zeros((len(found) + 1, -(-len(texts) // BLOCK_ITEMS)), np.float32)
-        self.essential = np.zeros(len(found) + 1, bool)
-        for i, text in enumerate(texts):
-            weights = {w: math.log(1 + (len(texts) - found[w] + 0.5) / (found[w] + 0.5)) * n * (K1 + 1)
-                       / (n + K1 * (1 - B + B * len(text) / mean)) for w, n in Counter(text).items()}
-            total = sum(weights.values())
-            for word, weight in weights.items():
-                at, block = self.words[word], i // BLOCK_ITEMS
-                self.postings[at].append((i, weight / total))
-                self.block_max[at, block] = max(self.block_max[at, block], weight / total)
-            rest = 1.0
-            for word in sorted(weights, key=lambda w: (found[w], -len(w), w)):
-                if rest < min_score - 1e-9:
-                    break
-                self.essential[self.words[word]] = True
-                rest -= weights[word] / total
-
-    def candidates(self, words: np.ndarray, starts: np.ndarray) -> set[tuple[int, int]]:
+        self.min_score, self.one_text = min_score, one_text
+        numbers: dict[str, int] = {}
+        coded = [(np.array([numbers.setdefault(w, len(numbers)) for part in item[1:] for w in item_words(part)],
+                           np.int64), item) for item in items]
+        coded = sorted((x for x in coded if len(x[0])), key=lambda x: len(x[0]))
+        self.items = [item for _, item in coded]
+        self.words = pa.array(list(numbers), pa.string())
+        lengths = np.array([len(codes) for codes, _ in coded], np.int64)
+        self.longest = int(lengths.max(initial=0))
+        self.blocks = -(-len(coded) // BLOCK_ITEMS)
+        self.essential = np.zeros(len(numbers) + 1, bool)
+        if not coded:
+            return
+        owners = np.repeat(np.arange(len(coded)), lengths)
+        keys, n = np.unique(np.concatenate([codes for codes, _ in coded]) * len(coded) + owners, return_counts=True)
+        word, item = np.divmod(keys, len(coded))
+        found = np.bincount(word)
+        rarity = np.log(1 + (len(coded) - found + 0.5) / (found + 0.5))
+        weight = rarity[word] * n * (K1 + 1) / (n + K1 * (1 - B + B * lengths[item] / lengths.mean()))
+        weight /= np.bincount(item, weight)[item]
+
+        rank = np.empty(len(numbers), np.int64)
+        rank[sorted(range(len(numbers)), key=lambda i, w=list(numbers): (found[i], -len(w[i]), w[i]))] = \
+            np.arange(len(numbers))
+        order = np.lexsort((rank[word], item))
+        before = np.cumsum(weight[order]) - weight[order]
+        before -= before[np.searchsorted(item[order], item[order])]
+        essential = np.zeros(len(word), bool)
+        essential[order] = 1 - before >= min_score - 1e-9
+        self.essential[word[essential]] = True
+
+        self.item, self.weight = item.astype(np.int32), weight
+        self.entries, self.firsts = np.unique(word * self.blocks + item // BLOCK_ITEMS, return_index=True)
+        self.counts = np.diff(np.append(self.firsts, len(word)))
+        self.block_max = np.maximum.reduceat(weight, self.firsts)
+        lead, self.lead_blocks = np.divmod(self.entries[np.logical_or.reduceat(essential, self.firsts)], self.blocks)
+        self.lead_starts = np.searchsorted(lead, np.arange(len(numbers) + 1))
+
+    def runs(self, item: int) -> list[set[tuple[str, ...]]]:
+        """Runs of an item's question, of its answer and, with ``one_text``, of both together."""
+        question, answer = map(item_words, self.items[item][1:])
+        return [_runs(question), _runs(answer), _runs(question + answer) if self.one_text else set()]
+
+    def candidates(self, words: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int]]:
         """(passage, item) pairs that score at least the threshold.
 
         ``words`` holds the index numbers of the distinct indexed words of every passage, passages end to
         end from ``starts`` on.
         """
-        pairs = set()
-        bounds = np.add.reduceat(self.block_max[words], starts, axis=0)
-        ends = np.append(starts[1:], len(words))
-        for passage, block in zip(*np.nonzero(bounds >= self.min_score - 1e-4), strict=True):
-            scores = np.zeros(BLOCK_ITEMS)
-            for word in words[starts[passage]:ends[passage]].tolist():
-                for item, weight in self.postings[word]:
-                    if item // BLOCK_ITEMS == block:
-                        scores[item % BLOCK_ITEMS] += weight
-            pairs |= {(int(passage), int(block) * BLOCK_ITEMS + int(i))
-                      for i in np.flatnonzero(scores >= self.min_score - 1e-9)}
-        return pairs
+        sizes = np.diff(np.append(starts, len(words)))
+        passages = np.repeat(np.arange(len(starts)), sizes)
+        leads = self.lead_starts[words + 1] - self.lead_starts[words]
+        for first, last in _portions(np.add.reduceat(leads, starts)):
+            own = slice(starts[first], starts[last - 1] + sizes[last - 1])
+            row, at = _spread(self.lead_starts[words[own]], leads[own])
+            visits = np.unique(passages[own][row] * self.blocks + self.lead_blocks[at])
+            for start, end in _portions(sizes[visits // self.blocks]):
+                yield from self._scored(words, starts, sizes, *np.divmod(visits[start:end], self.blocks))
+
+    def _scored(self, words: np.ndarray, starts: np.ndarray, sizes: np.ndarray, passage: np.ndarray,
+                block: np.ndarray) -> Iterator[tuple[int, int]]:
+        """The candidates among the items of one block for each passage named."""
+        visit, at = _spread(starts[passage], sizes[passage])
+        wanted = words[at] * self.blocks + block[visit]
+        entry = np.minimum(np.searchsorted(self.entries, wanted), len(self.entries) - 1)
+        held = self.entries[entry] == wanted
+        visit, entry = visit[held], entry[held]
+        bounds = np.bincount(visit, self.block_max[entry], len(passage))
+        able = bounds[visit] >= self.min_score - 1e-9
+        visit, entry = visit[able], entry[able]
+        row, at = _spread(self.firsts[entry], self.counts[entry])
+        scores = np.bincount(visit[row] * BLOCK_ITEMS + self.item[at] % BLOCK_ITEMS, self.weight[at])
+        for found in np.flatnonzero(scores >= self.min_score - 1e-9).tolist():
+            visited, place = divmod(found, BLOCK_ITEMS)
+            yield int(passage[visited]), int(block[visited]) * BLOCK_ITEMS + place
 
 
 def _passages(words: np.ndarray, lengths: np.ndarray, step: int,
@@ -133,7 +178,7 @@ def _search(index: BenchmarkIndex, texts: pa.Array, min_overlap: float):
     split = pc.utf8_split_whitespace(pc.fill_null(texts, ""))
     coded = split.flatten().dictionary_encode()
     plain = pc.utf8_trim(pc.utf8_lower(coded.dictionary), MARKS)
-    numbers = pc.fill_null(pc.index_in(plain, pa.array(list(index.words), pa.string())), -1)
+    numbers = pc.fill_null(pc.index_in(plain, index.words), -1)
     empty = pc.equal(plain, "").to_numpy(zero_copy_only=False)
     codes = coded.indices.to_numpy(zero_copy_only=False)
     real = ~empty[codes] if len(codes) else np.zeros(0, bool)
@@ -149,15 +194,13 @@ def _search(index: BenchmarkIndex, texts: pa.Array, min_overlap: float):
     for passage, item in index.candidates(found, starts):
         hits[int(owner[passage])].add(item)
     for row, items in sorted(hits.items()):
-        runs = item_words(texts[row].as_py())
-        own = {n: {tuple(runs[i:i + n]) for i in range(len(runs) - n + 1)} for n in {
-            len(run) for item in items for part in (*index.parts[item], index.wholes[item]) for run in part}}
-        for item in sorted(items):
-            shared = [sum(run in own[len(run)] for run in part) / len(part) if part else None
-                      for part in index.parts[item]]
-            whole = index.wholes[item]
-            if all(x is None or x >= min_overlap for x in shared) or (
-                    whole and sum(run in own[len(run)] for run in whole) / len(whole) >= min_overlap):
+        text = item_words(texts[row].as_py())
+        wanted = {item: index.runs(item) for item in sorted(items)}
+        own = {n: {tuple(text[i:i + n]) for i in range(len(text) - n + 1)}
+               for n in {len(run) for parts in wanted.values() for part in parts for run in part}}
+        for item, parts in wanted.items():
+            *shared, whole = [sum(run in own[len(run)] for run in part) / len(part) if part else None for part in parts]
+            if all(x is None or x >= min_overlap for x in shared) or (whole is not None and whole >= min_overlap):
                 yield row, item, shared
 
 
