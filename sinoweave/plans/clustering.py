@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import memoized, new_work_dir
-from ..sources.libsvm import feature_count, with_features
+from ..sources.libsvm import feature_count, read_vectors, write_vectors
 from ..sources.points import parse_points
 from ..tables import read_table
 from .evaluation import read_samples as valid_samples
@@ -184,12 +184,11 @@ def term_documents(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
     def build():
         parsed = valid_samples(spark, data_dir, "terms")
         vocab = feature_count(parsed, 1)
-        docs = with_features(parsed, vocab, sparse=True).select("sample_id", "features")
         path = new_work_dir(spark, "term-documents")
-        docs.write.mode("overwrite").parquet(path)
+        write_vectors(parsed, vocab, path, "sample_id")
         return path, vocab
     path, vocab = memoized(spark, ("term-documents", data_dir), build)
-    return spark.read.parquet(path), vocab
+    return read_vectors(spark, path), vocab
 
 
 def fit_lda(train: DataFrame, k: int = LDA_TOPICS, seed: int = LDA_SEED):

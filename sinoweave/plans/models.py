@@ -29,7 +29,7 @@ from pyspark.storagelevel import StorageLevel
 from ..operators import metrics
 from ..operators.shapley import Ensemble, explain_scores
 from ..session import matching_names, memoized, new_work_dir
-from ..sources.libsvm import feature_count, with_features
+from ..sources.libsvm import feature_count, read_vectors, write_vectors
 from .evaluation import read_samples as valid_samples
 
 # Least feature counts of the sample data sets (file indices 1..N); vectors grow with the data.
@@ -41,8 +41,7 @@ FITS_AT_ONCE = 4         # models of one tuning job that are fitted side by side
 MODEL_SEED = 1
 
 
-def samples(spark: SparkSession, data_dir: str, dataset: str, num_features: int,
-            sparse: bool = False) -> DataFrame:
+def samples(spark: SparkSession, data_dir: str, dataset: str, num_features: int) -> DataFrame:
     """``sample_id, label, features`` of the valid rows of one data set.
 
     Parsed once per application, folder and data set, and written under the
@@ -52,13 +51,10 @@ def samples(spark: SparkSession, data_dir: str, dataset: str, num_features: int,
     """
     def build():
         parsed = valid_samples(spark, data_dir, dataset)
-        table = with_features(parsed, feature_count(parsed, num_features), sparse=sparse).select(
-            "sample_id", "label", "features")
         path = new_work_dir(spark, f"samples-{dataset}")
-        table.write.mode("overwrite").parquet(path)
+        write_vectors(parsed, feature_count(parsed, num_features), path, "sample_id", "label")
         return path
-    path = memoized(spark, ("samples", data_dir, dataset, num_features, sparse), build)
-    return spark.read.parquet(path)
+    return read_vectors(spark, memoized(spark, ("samples", data_dir, dataset, num_features), build))
 
 
 class persisted:
@@ -284,18 +280,15 @@ def index_labels(spark: SparkSession, data_dir: str, dataset: str = "grade") ->
     return model.transform(counts).select("label", "label_index", "n")
 
 
-def _feature_count(parsed: DataFrame) -> int:
-    top = parsed.agg(F.max(F.array_max("indices")).alias("m")).first()["m"]
-    return 1 + (top if top is not None else -1)
-
-
 def index_features(spark: SparkSession, data_dir: str, dataset: str = "spam") -> DataFrame:
     """Features with at most four distinct values and the category of each value."""
     parsed = valid_samples(spark, data_dir, dataset)
-    n = _feature_count(parsed)
+    n = feature_count(parsed)
     if n <= 0:
         return spark.createDataFrame([], "feature int, value double, category int")
-    data = with_features(parsed, n)
+    path = new_work_dir(spark, "indexed-samples")
+    write_vectors(parsed, n, path)
+    data = read_vectors(spark, path)
     model = VectorIndexer(inputCol="features", outputCol="indexed", maxCategories=4).fit(data)
     rows = [(int(f), float(v), int(c)) for f, m in model.categoryMaps.items() for v, c in m.items()]
     return spark.createDataFrame(rows, "feature int, value double, category int")

@@ -7,13 +7,11 @@ at 1; the parsed ``indices`` are 0-based.
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ..functions.dense import densify
 from ..functions.text import DECIMAL, is_decimal, strip_ws
 
 _PAIR = rf"^([0-9]+):({DECIMAL})\z"
@@ -55,44 +53,26 @@ def parse_libsvm(lines: DataFrame, line_col: str = "line") -> DataFrame:
     )
 
 
-def dense_array(indices: Column | str, values: Column | str, size: int) -> Column:
-    """Dense array<double> of the given size; absent indices are 0.0.
-
-    The size must exceed every index. Runs as an Arrow-batched pandas
-    UDF that fills one numpy matrix per batch.
-    """
-    @F.pandas_udf("array<double>")
-    def _dense(ix: pd.Series, vals: pd.Series) -> pd.Series:
-        return densify(ix, vals, size)
-
-    idx = F.col(indices) if isinstance(indices, str) else indices
-    val = F.col(values) if isinstance(values, str) else values
-    return _dense(idx, val)
-
-
 def feature_count(parsed: DataFrame, least: int = 0) -> int:
     """Vector width that holds every feature present, and at least ``least``."""
     top = parsed.agg(F.max(F.array_max("indices"))).first()[0]
     return max(least, 0 if top is None else top + 1)
 
 
-def with_features(parsed: DataFrame, num_features: int, out_col: str = "features",
-                  sparse: bool = False) -> DataFrame:
-    """Add an ML vector column built from ``indices`` and ``values``.
+def write_vectors(parsed: DataFrame, num_features: int, path: str, *columns: str) -> None:
+    """Write the named columns and ``features``, the sparse vector of ``indices`` and ``values``.
 
-    Dense by default. With ``sparse=True`` the vector goes through
-    VectorAssembler, which stores it sparse when most entries are zero; that
-    suits wide term-count vectors. All of it runs in the JVM.
+    A vector is stored as its four fields, which built-in expressions can fill, and ``read_vectors`` reads these as an
+    ML vector. So no row is ever as wide as the vector, and none passes through Python. Values of zero are left out.
     """
-    dense = array_to_vector(dense_array("indices", "values", num_features))
-    if not sparse:
-        return parsed.withColumn(out_col, dense)
-    tmp = parsed.withColumn("_dense_features", dense)
-    assembled = VectorAssembler(inputCols=["_dense_features"], outputCol=out_col,
-                                handleInvalid="error").transform(tmp)
-    return assembled.drop("_dense_features")
+    entries = F.filter(F.arrays_zip("indices", "values"), lambda e: e["values"] != 0)
+    vector = F.struct(F.lit(0).cast("tinyint").alias("type"), F.lit(num_features).cast("int").alias("size"),
+                      entries["indices"].alias("indices"), entries["values"].alias("values"))
+    parsed.select(*columns, vector.alias("features")).write.parquet(path)
 
 
-def read_samples(samples: DataFrame, dataset: str) -> DataFrame:
-    """Valid parsed rows of one data set of a sample_lines table."""
-    return parse_libsvm(samples.where(F.col("dataset") == dataset)).where("valid")
+def read_vectors(spark: SparkSession, path: str) -> DataFrame:
+    """A table written by ``write_vectors``, with ``features`` as an ML vector."""
+    stored = spark.read.parquet(path).schema
+    return spark.read.schema(T.StructType([
+        T.StructField("features", VectorUDT()) if f.name == "features" else f for f in stored])).parquet(path)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from sinoweave.sources.libsvm import parse_libsvm
+from pyspark.ml.linalg import SparseVector
+
+from sinoweave.sources.libsvm import parse_libsvm, read_vectors, write_vectors
 from sinoweave.sources.points import parse_points
 from sinoweave.sources.profiles import parse_profiles, repair_profiles
 
@@ -21,6 +23,13 @@ def test_libsvm(spark):
     assert got[13]["indices"] == [9] and got[13]["values"] == [-4.5]
 
 
+def test_vectors_are_sparse(spark, scratch_dir):
+    lines = spark.createDataFrame([(1, "1 1:0.5 3:0 2000:2"), (2, "0")], "sample_id long, line string")
+    write_vectors(parse_libsvm(lines), 2000, f"{scratch_dir}/vectors", "sample_id")
+    assert {r["sample_id"]: r["features"] for r in read_vectors(spark, f"{scratch_dir}/vectors").collect()} == {
+        1: SparseVector(2000, {0: 0.5, 1999: 2.0}), 2: SparseVector(2000, {})}
+
+
 def test_points(spark):
     lines = ["1 2 3", "  1.5  -2e1 3 ", "1\t2\t3", "", "1 2", "1 2 O", "NaN 1 2", "1 2 3 4", ".5 5. +1"]
     df = spark.createDataFrame([(i, l) for i, l in enumerate(lines)], "point_id long, line string")
