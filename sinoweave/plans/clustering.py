@@ -11,11 +11,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.ml.clustering import KMeans, KMeansModel, LDA, LocalLDAModel
+from pyspark.ml.clustering import KMeans, KMeansModel, LDA, LDAModel, LocalLDAModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.topic_bound import documents_bound, topics_bound
 from ..session import memoized, new_work_dir
 from ..sources.libsvm import feature_count, read_vectors, write_vectors
 from ..sources.points import parse_points
@@ -197,6 +198,24 @@ def fit_lda(train: DataFrame, k: int = LDA_TOPICS, seed: int = LDA_SEED):
     return lda.fit(train)
 
 
+def likelihood_bound(model: LDAModel, docs: DataFrame) -> tuple[float, float]:
+    """The model's lower bound on the log-likelihood of the documents' ``features``, and their number of words.
+
+    The model's own ``logLikelihood`` goes through the whole vocabulary for every document. Here a document costs as
+    much as it has different words.
+    """
+    spark = docs.sparkSession
+    logs, topics_part = topics_bound(model.topicsMatrix().toArray(), model.getTopicConcentration())
+    shared = spark.sparkContext.broadcast((logs, model.estimatedDocConcentration().toArray()))
+    vector = F.unwrap_udt("features")
+    places = F.coalesce(vector["indices"], F.sequence(F.lit(0), F.size(vector["values"]) - 1))
+    mixtures = model.transform(docs.where(F.aggregate(vector["values"], F.lit(0.0), lambda a, v: a + v) > 0)).select(
+        places.alias("indices"), vector["values"].alias("counts"), vector_to_array("topicDistribution").alias("mixture"))
+    sums = mixtures.mapInPandas(lambda batches: documents_bound(batches, *shared.value), "bound double, words double") \
+        .agg(F.coalesce(F.sum("bound"), F.lit(0.0)), F.coalesce(F.sum("words"), F.lit(0.0))).first()
+    return sums[0] + topics_part, sums[1]
+
+
 def lda_model(spark: SparkSession, data_dir: str):
     """(model, vocabulary size, saved path) of the ten-topic fit on term counts."""
     def fit():
@@ -233,7 +252,7 @@ def lda_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, _ = term_documents(spark, data_dir)
     parsed = valid_samples(spark, data_dir, "terms")
     tokens = parsed.agg(F.sum(F.aggregate("values", F.lit(0.0), lambda a, v: a + v))).first()[0]
-    ll = float(model.logLikelihood(docs))
+    ll, _ = likelihood_bound(model, docs)
     tokens = int(round(tokens or 0))
     return spark.createDataFrame(
         [(tokens, ll, -ll / tokens if tokens else None)],
