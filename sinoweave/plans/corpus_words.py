@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.ideographs import BITS, LONGEST, count_neighbours, count_words, spell
 from ..functions.text import has_content, split_ws, strip_ws
 from ..functions.width import to_halfwidth
 from ..operators.segmentation import Segmenter, StatisticalSegmenter, lexicon_words
@@ -12,8 +17,7 @@ from ..session import materialize
 from ..tables import distinct_docs, read_table
 from .corpus import corpus_segment, segmented_corpus
 
-IDEOGRAPHS = "[\\u4e00-\\u9fff]+"
-LONGEST_NEW_WORD = 4
+PORTION_WORDS = 8_000_000   # new words whose neighbours are counted in one pass over the texts
 
 
 def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,25 +123,23 @@ def doc_keywords(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
         .select("doc_id", "rank", "word", "weight")
 
 
-def _grams(length: int) -> Column:
-    """``word, before, after`` of every run of ``length`` characters in the column ``chars``.
+def _freedom(bodies: DataFrame, words: DataFrame) -> DataFrame:
+    """``word, freedom``: the entropy of the characters next to each word, on the side where it is lower.
 
-    The neighbours are empty strings at the ends.
+    Tasks look up a portion of the words at a time, so their memory doesn't grow with the list.
     """
-    chars = F.col("chars")
-    starts = F.when(F.size(chars) >= length, F.sequence(F.lit(0), F.size(chars) - length)) \
-        .otherwise(F.array().cast("array<int>"))
-    return F.transform(starts, lambda i: F.struct(
-        F.concat(*[F.get(chars, i + k) for k in range(length)]).alias("word"),
-        F.coalesce(F.get(chars, i - 1), F.lit("")).alias("before"),
-        F.coalesce(F.get(chars, i + length), F.lit("")).alias("after")))
-
-
-def _entropy(grams: DataFrame, neighbour: str) -> DataFrame:
-    """``word`` and the entropy of one of its neighbours, in a column of that neighbour's name."""
-    counts = grams.groupBy("word", neighbour).agg(F.count("*").alias("n"))
+    portions = math.ceil(words.count() / PORTION_WORDS) or 1
+
+    def count(portion: int) -> DataFrame:
+        part = words.where(F.pmod(F.xxhash64("word"), F.lit(portions)) == portion).select("word")
+        wanted = bodies.sparkSession.sparkContext.broadcast(np.sort(part.toArrow().column("word").to_numpy()))
+        return bodies.mapInArrow(lambda batches: count_neighbours(batches, wanted.value),
+                                 "word bigint, side int, neighbour int, n bigint")
+
+    counts = reduce(DataFrame.unionByName, map(count, range(portions))).groupBy("word", "side", "neighbour").agg(F.sum("n").alias("n"))
     # -sum(p ln p) with p = n / N equals ln N - sum(n ln n) / N.
-    return counts.groupBy("word").agg((F.log(F.sum("n")) - F.sum(F.col("n") * F.log("n")) / F.sum("n")).alias(neighbour))
+    entropy = F.log(F.sum("n")) - F.sum(F.col("n") * F.log("n")) / F.sum("n")
+    return counts.groupBy("word", "side").agg(entropy.alias("entropy")).groupBy("word").agg(F.min("entropy").alias("freedom"))
 
 
 def corpus_new_words(spark: SparkSession, data_dir: str, min_count: int = 5, min_cohesion: float = 100.0,
@@ -147,33 +149,28 @@ def corpus_new_words(spark: SparkSession, data_dir: str, min_count: int = 5, min
     Cohesion compares how often the characters stand together with what their parts' counts would
     give by chance, at the weakest split. Freedom is the entropy of the characters next to the word, on the
     side where it is lower. A word's parts are at least as frequent as the word, so rare runs are dropped
-    once they are counted. Neighbours are then looked at for cohesive words alone.
+    once they are counted. Neighbours are then looked at for cohesive words alone. Until then words are numbers
+    (see functions.ideographs), and each task adds up its own counts first.
     """
-    runs = distinct_docs(spark, data_dir, "body").select(
-        F.explode(F.regexp_extract_all("body", F.lit(f"({IDEOGRAPHS})"))).alias("run"))
-    chars = materialize(runs.select(F.split("run", "").alias("chars")), spark, "ideograph-runs")
-    total = chars.agg(F.sum(F.size("chars"))).first()[0] or 0
-
-    def grams(shortest: int) -> DataFrame:
-        return chars.select(F.inline(F.concat(*[_grams(k) for k in range(shortest, LONGEST_NEW_WORD + 1)])))
-
-    counts = materialize(grams(1).groupBy("word").agg(F.count("*").alias("n"))
+    bodies = distinct_docs(spark, data_dir, "body").select("body")
+    counts = materialize(bodies.mapInArrow(count_words, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
                          .where(F.col("n") >= min_count), spark, "ideograph-counts")
-    listed = lexicon_words(read_table(spark, data_dir, "lexicon"))
-    words = counts.where(F.length("word") > 1).join(listed, "word", "left_anti")
-    splits = words.select("word", "n", F.explode(F.sequence(F.lit(1), F.length("word") - 1)).alias("at")).select(
-        "word", "n", F.substring("word", F.lit(1), F.col("at")).alias("head"),
-        F.substring("word", F.col("at") + 1, F.length("word")).alias("tail"))
+    total = (counts.where("word = 0").first() or (0, 0))[1]
     heads = counts.select(F.col("word").alias("head"), F.col("n").alias("head_n"))
     tails = counts.select(F.col("word").alias("tail"), F.col("n").alias("tail_n"))
+    # A cut after which 1, 2 or 3 characters follow; shorter words have no head there.
+    cuts = F.explode(F.array(*[F.struct(F.shiftright("word", BITS * k).alias("head"),
+                                        F.col("word").bitwiseAND((1 << BITS * k) - 1).alias("tail"))
+                               for k in range(1, LONGEST)]))
+    splits = counts.select("word", "n", cuts.alias("cut")).select("word", "n", "cut.*").where("head > 0")
     bond = F.col("n").cast("double") * total / (F.col("head_n").cast("double") * F.col("tail_n"))
-    cohesive = materialize(splits.join(heads, "head").join(tails, "tail").groupBy("word").agg(
-        F.first("n").alias("occurrences"), F.min(bond).alias("cohesion"))
-        .where(F.col("cohesion") >= min_cohesion), spark, "cohesive-words")
-    beside = grams(2).join(cohesive.select("word"), "word", "left_semi")
-    freedom = F.least("before", "after")
-    return cohesive.join(_entropy(beside, "before"), "word").join(_entropy(beside, "after"), "word") \
-        .select("word", "occurrences", "cohesion", freedom.alias("freedom")).where(F.col("freedom") >= min_freedom)
+    cohesive = splits.join(heads, "head").join(tails, "tail").groupBy("word").agg(
+        F.first("n").alias("occurrences"), F.min(bond).alias("cohesion")).where(F.col("cohesion") >= min_cohesion)
+    spelt = F.pandas_udf(spell, "string")("word").alias("spelt")
+    listed = lexicon_words(read_table(spark, data_dir, "lexicon")).withColumnRenamed("word", "spelt")
+    new = materialize(cohesive.select("*", spelt).join(listed, "spelt", "left_anti"), spark, "cohesive-words")
+    return new.join(_freedom(bodies, new), "word").where(F.col("freedom") >= min_freedom) \
+        .select(F.col("spelt").alias("word"), "occurrences", "cohesion", "freedom")
 
 
 # DuckDB SQL (check) for repeated texts.

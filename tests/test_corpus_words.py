@@ -9,9 +9,11 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from sinoweave.functions import ideographs
 from sinoweave.functions.nearest import Cells, fit_centres
 from sinoweave.operators.neighbours import nearest, unit
 from sinoweave.plans import corpus, corpus_words, embeddings
@@ -101,6 +103,21 @@ def test_new_words_match_brute_force(spark, sf0001):
     assert want and got == want
 
 
+def test_new_words_are_counted_in_tasks_by_pieces_and_portions(spark, sf0001, monkeypatch):
+    texts = pa.RecordBatch.from_pydict({"body": ["东西东西", None, "a东西", "𠀀西"] * 50})
+    rows = [r for batch in ideographs.count_words(iter([texts])) for r in batch.to_pylist()]
+    assert len(rows) == 1 + 2 + 2 + 2 + 1  # all ideographs, and one row for each different word
+    names = ideographs.spell(pd.Series([r["word"] for r in rows]))
+    assert dict(zip(names, [r["n"] for r in rows])) == {
+        "": 350, "东": 150, "西": 200, "东西": 150, "西东": 50, "东西东": 50, "西东西": 50, "东西东西": 50}
+    whole = sorted(map(tuple, corpus_words.corpus_new_words(spark, sf0001).collect()))
+    monkeypatch.setattr(ideographs, "PLACES_AT_ONCE", 1000)
+    monkeypatch.setattr(corpus_words, "PORTION_WORDS", 5)
+    pieces = sorted(map(tuple, corpus_words.corpus_new_words(spark, sf0001).collect()))
+    assert [r[:2] for r in whole] == [r[:2] for r in pieces]
+    assert np.allclose([r[2:] for r in whole], [r[2:] for r in pieces])
+
+
 @pytest.mark.parametrize("block_rows", [7, 1000])
 def test_nearest_is_exact_in_one_cell(spark, scratch_dir, block_rows):
     rng = np.random.default_rng(3)
