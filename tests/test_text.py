@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from sinoweave.functions import segmenter
 from sinoweave.functions.segmenter import build_index, segment
 from sinoweave.functions.text import has_content, non_empty
 from sinoweave.functions.width import halfwidth_py, to_fullwidth, to_halfwidth
@@ -114,3 +118,16 @@ def test_segment_jobs_law(spark, sf0001, name):
     bad = df.select(F.explode("tokens").alias("t")).where(
         (F.col("t") == "") | F.col("t").rlike(r"[\x00-\x20]")).count()
     assert bad == 0
+
+
+def test_tokens_are_passed_on_before_a_whole_batch_is_segmented(monkeypatch):
+    monkeypatch.setattr(segmenter, "CHARACTERS_AT_ONCE", 10)
+    texts = [None, "ab cd", "", "东西" * 8, "x", None, "东 a"] * 3
+    index = SimpleNamespace(value=segmenter.build_index(["东西"]))
+    for stops in (None, SimpleNamespace(value=frozenset(["a", "x"]))):
+        parts = list(segmenter.segment_batches(iter([pd.Series(texts), pd.Series([], dtype=object)]),
+                                               segmenter.segment, index, stops))
+        assert len(parts) > 3 and all(sum(len(texts[i] or "") for i in p.index[1:]) <= 10 for p in parts)
+        dropped = stops.value if stops else ()
+        assert [t for p in parts for t in p] == [[w for w in segmenter.segment(t, *index.value) if w not in dropped]
+                                                 for t in texts]
