@@ -10,16 +10,19 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import reduce
+from itertools import chain
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.alphabet import SYMBOLS, code_points, spread
 from ..session import checked_collect, materialize
 
 PORTION_TERMS = 500_000
-ROWS_AT_A_TIME = 20_000   # found terms that a task holds before it passes them on
+PLACES_AT_A_TIME = 50_000   # found places that a task holds before it passes them on
 
 
 def find_terms(spark: SparkSession, texts: DataFrame, terms: DataFrame, key: str = "doc_id", text: str = "text",
@@ -32,8 +35,11 @@ def find_terms(spark: SparkSession, texts: DataFrame, terms: DataFrame, key: str
     """
     listed = materialize(terms.where(F.length("term") > 0).select("term", "categories"), spark, "searched-terms")
     portions = math.ceil(listed.count() / portion_terms) or 1
+    searched = texts.select(key, text)
+    if portions > 1:   # every pass reads the texts, but they are made only once
+        searched = materialize(searched, spark, "searched-texts")
     return reduce(DataFrame.unionByName, (
-        _find_portion(spark, texts.select(key, text), listed.where(F.pmod(F.xxhash64("term"), F.lit(portions)) == i))
+        _find_portion(spark, searched, listed.where(F.pmod(F.xxhash64("term"), F.lit(portions)) == i))
         for i in range(portions)))
 
 
@@ -42,30 +48,43 @@ def _find_portion(spark: SparkSession, texts: DataFrame, terms: DataFrame) -> Da
     key = texts.schema.fields[0]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = ahocorasick.Automaton()
+        if not sent.value:
+            return
+        automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        lengths = np.zeros(len(sent.value), np.int64)
         for number, (term, _) in enumerate(sent.value):
-            automaton.add_word(term, (number, len(term) - 1))
+            letters = code_points(term)
+            lengths[number] = len(letters)
+            automaton.add_word(spread(letters), number)
         automaton.make_automaton()
+        names, categories = (pa.array(column, kind) for column, kind in zip(
+            zip(*sent.value), (pa.string(), pa.list_(pa.string()))))
 
-        def pack(keys: pa.Array, found: list[tuple[int, int, list[int]]]) -> pa.RecordBatch:
-            rows, numbers, positions = zip(*found)
-            names, categories = zip(*(sent.value[n] for n in numbers))
-            return pa.RecordBatch.from_arrays(
-                [keys.take(pa.array(rows)), pa.array(names), pa.array(positions, pa.list_(pa.int32())),
-                 pa.array(categories, pa.list_(pa.string()))], names=[key.name, "term", "positions", "categories"])
+        def pack(keys: pa.Array, found: list[np.ndarray], rows: list[int]) -> pa.RecordBatch:
+            ends, numbers = np.concatenate(found).T
+            terms = np.repeat(rows, [len(f) for f in found]) * len(lengths) + numbers
+            order = np.argsort(terms, kind="stable")   # a term's places in a text stay ascending
+            terms, starts = terms[order], ((ends + 1) // SYMBOLS - lengths[numbers])[order]
+            first = np.flatnonzero(np.diff(terms, prepend=-1))
+            row, number = np.divmod(terms[first], len(lengths))
+            positions = pa.ListArray.from_arrays(pa.array(np.append(first, len(terms)), pa.int32()),
+                                                 pa.array(starts, pa.int32()))
+            return pa.RecordBatch.from_arrays([keys.take(pa.array(row)), names.take(pa.array(number)), positions,
+                                               categories.take(pa.array(number))],
+                                              names=[key.name, "term", "positions", "categories"])
 
-        for batch in batches if sent.value else ():
-            found = []
+        for batch in batches:
+            found, rows, held = [], [], 0
             for row, searched in enumerate(batch.column(1)):
-                starts: dict[int, list[int]] = {}
-                for end, (number, before) in automaton.iter(searched.as_py() or ""):
-                    starts.setdefault(number, []).append(end - before)
-                found += [(row, number, places) for number, places in starts.items()]
-                if len(found) >= ROWS_AT_A_TIME:
-                    yield pack(batch.column(0), found)
-                    found = []
-            if found:
-                yield pack(batch.column(0), found)
+                places = automaton.iter(spread(code_points(searched.as_py() or "")))
+                found.append(np.fromiter(chain.from_iterable(places), np.int64).reshape(-1, 2))
+                rows.append(row)
+                held += len(found[-1])
+                if held >= PLACES_AT_A_TIME:
+                    yield pack(batch.column(0), found, rows)
+                    found, rows, held = [], [], 0
+            if held:
+                yield pack(batch.column(0), found, rows)
 
     return texts.mapInArrow(run, f"`{key.name}` {key.dataType.simpleString()}, term string, positions array<int>, "
                                  "categories array<string>")

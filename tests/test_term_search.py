@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from sinoweave.operators.mentions import find_terms
 from sinoweave.operators.typos import one_typo_apart
 from sinoweave.plans.dictionary_audit import clean_terms, corpus_dict_mentions, dict_missing_terms, dict_suggest_terms
@@ -35,6 +37,20 @@ def test_terms_are_found_everywhere(spark):
         assert {(r["doc_id"], r["term"]): (r["positions"], r["categories"]) for r in rows} == expected
 
 
+def test_texts_are_made_once_for_all_portions(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def count(text):
+        made.add(1)
+        return text
+
+    docs = spark.createDataFrame([(i, "甲乙丙") for i in range(20)], "doc_id long, text string")
+    terms = spark.createDataFrame([(t, ["x"]) for t in "甲乙丙丁戊"], "term string, categories array<string>")
+    assert find_terms(spark, docs.select("doc_id", count("text").alias("text")), terms, portion_terms=1).count() == 60
+    assert made.value == 20
+
+
 def test_nothing_to_search(spark):
     none = spark.createDataFrame([], "term string, categories array<string>")
     docs = spark.createDataFrame([(1, "text")], "doc_id long, text string")
