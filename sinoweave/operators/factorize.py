@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import materialize
+from ..session import BROADCAST_LIMIT_BYTES, materialize
 
 SPARE = 10   # vectors beyond the wanted ones, which make the wanted ones converge sooner
 
@@ -45,8 +45,11 @@ def _turn(block: DataFrame, by: np.ndarray, out: str) -> DataFrame:
 
 
 def _multiply(spark: SparkSession, entries: DataFrame, block: DataFrame, size: int) -> DataFrame:
-    """``name, x``: the matrix times the block."""
-    sums = entries.join(block.withColumnRenamed("name", "b"), "b").groupBy(F.col("a").alias("name")).agg(
+    """``name, x``: the matrix times the block. A block of moderate size is sent to the entries."""
+    rows = block.withColumnRenamed("name", "b")
+    if block.count() * size * 8 <= BROADCAST_LIMIT_BYTES:
+        rows = F.broadcast(rows)
+    sums = entries.join(rows, "b").groupBy(F.col("a").alias("name")).agg(
         *[F.sum(F.col("value") * F.col("x")[i]).alias(f"x{i}") for i in range(size)])
     return materialize(sums.select("name", F.array(*[f"x{i}" for i in range(size)]).alias("x")), spark, "matrix-times-block")
 

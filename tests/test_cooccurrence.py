@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from sinoweave.plans.cooccurrence import association, near_counts, word_cooccurrence_vectors
 from sinoweave.plans.corpus import corpus_segment
@@ -48,3 +49,18 @@ def test_vectors_come_close_to_the_best_factors(spark, sf0001):
     explained = (m ** 2).sum() - ((m - vector @ context.T) ** 2).sum()
     best = (np.sort(np.linalg.eigvalsh(m) ** 2)[-50:]).sum()
     assert 0.95 * best <= explained <= best * (1 + 1e-9)
+
+
+def test_rows_of_a_word_stay_together(spark):
+    """Later steps sum by the first word, and would otherwise shuffle a part of the sum for every task."""
+    docs = spark.createDataFrame([(i, [f"w{i}", f"w{i * 7 % 40}", f"w{i * 3 % 40}"]) for i in range(40)],
+                                 "doc_id long, tokens array<string>")
+    words = spark.createDataFrame([(f"w{i}",) for i in range(40)], "word string")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")   # small partitions would be joined into one
+    try:
+        places = near_counts(docs, words).select("a", F.spark_partition_id().alias("part")).distinct().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert len({r["part"] for r in places}) > 1
+    assert len(places) == len({r["a"] for r in places})
