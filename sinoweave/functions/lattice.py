@@ -12,10 +12,13 @@ from __future__ import annotations
 import math
 import re
 import sys
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
+import pandas as pd
 from pyspark import cloudpickle
 
+from .segmenter import segment_batches
+
 _STRETCH = re.compile(r"([A-Za-z0-9]+)|[^\x00-\x20A-Za-z0-9]+")
 
 
@@ -65,4 +68,9 @@ def cut_cheapest(text: str | None, costs: dict[str, int], beginnings: frozenset,
     return out
 
 
+def join_cheapest(batches: Iterator[pd.Series], index_bc, stop_bc) -> Iterator[pd.Series]:
+    """Tokens of each text without stop words, joined by single spaces."""
+    return (part.map(" ".join) for part in segment_batches(batches, cut_cheapest, index_bc, stop_bc))
+
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from types import SimpleNamespace
 
 import pandas as pd
@@ -131,3 +132,19 @@ def test_tokens_are_passed_on_before_a_whole_batch_is_segmented(monkeypatch):
         dropped = stops.value if stops else ()
         assert [t for p in parts for t in p] == [[w for w in segmenter.segment(t, *index.value) if w not in dropped]
                                                  for t in texts]
+
+
+def test_texts_cut_at_once_equal_texts_cut_alone():
+    """Random texts, made up for the test, with overlapping words, white space and stop words."""
+    rng = random.Random(5)
+
+    def some(longest):
+        return "".join(rng.choices("中国人民aB1 \t\n\x00\u3000，😀", k=rng.randint(0, longest)))
+
+    for _ in range(100):
+        words, stops = {some(6) for _ in range(40)}, {some(2) for _ in range(5)}
+        texts = [None, *(some(60) for _ in range(rng.randint(0, 8)))]
+        found = segmenter.segment_texts(texts, build_index(words), segmenter.word_tree(stops))
+        assert found == [" ".join(w for w in brute_segment(t, words) if w not in stops) for t in texts]
+    repeated = segmenter.segment_texts(["人" * 20_001], build_index(["人人"]))
+    assert repeated == [" ".join(["人人"] * 10_000 + ["人"])]
