@@ -11,6 +11,8 @@ from pyspark.ml.feature import Word2Vec
 
 from sinoweave.functions.skipgram import NOISE_WORDS, changes, learn, mean_change
 from sinoweave.operators.embedding import SHARES, TASK_BYTES, fit_word_vectors, training_rounds
+from sinoweave.operators.neighbours import unit
+from sinoweave.plans import embeddings
 
 
 def step_plainly(model, words, lines, noise, window, step, rng):
@@ -77,3 +79,10 @@ def test_words_of_one_subject_come_close(spark):
     assert same > 0.8 and other < 0.2
     with pytest.raises(ValueError, match="frequent enough"):
         fit_word_vectors(text, counts.limit(0), settings, 1)
+
+
+def test_unit_vectors_are_computed_once(spark, sf0001):
+    vectors = spark.createDataFrame([([3.0, 4.0],), ([0.0, 0.0],), ([],), (None,)], "v array<double>")
+    assert [r[0] for r in vectors.select(unit(vectors["v"])).collect()] == [[0.6, 0.8], None, None, None]
+    plan = embeddings.unit_doc_vectors(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("UDF(") == 2    # a document's mean vector, and its change into an array
