@@ -86,3 +86,12 @@ def test_unit_vectors_are_computed_once(spark, sf0001):
     assert [r[0] for r in vectors.select(unit(vectors["v"])).collect()] == [[0.6, 0.8], None, None, None]
     plan = embeddings.unit_doc_vectors(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("UDF(") == 2    # a document's mean vector, and its change into an array
+
+
+def test_models_of_one_corpus_share_its_word_counts(spark, sf0001, monkeypatch):
+    listed, counted = [], embeddings.vocabulary
+    monkeypatch.setattr(embeddings, "vocabulary", lambda *args: listed.append(args) or counted(*args))
+    monkeypatch.setattr("sinoweave.session._MEMO", {})
+    words = [embeddings.word2vec_model(spark, sf0001, embeddings.EmbeddingSettings(vector_size=2, min_count=n))[0]
+             .getVectors().count() for n in (0, 3)]
+    assert len(listed) == 1 and words[0] > words[1] > 0
